@@ -3,14 +3,14 @@
 Each query reads the seven tables as views under their own names. Rounding of ratios uses
 integer arithmetic (round half away from zero of n / d in hundredths is
 ``sign(n) * ((200 * |n| + d) // (2 * d))`` for d > 0), because DuckDB divides decimals
-as doubles. The SQL lives beside the analyses in ``orderlens/sql``.
+as doubles. The SQL lives beside the analyses in ``orderlens/plans/sql``.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
 def _load() -> dict[str, str]:

@@ -13,10 +13,22 @@ from orderlens.functions import round_ratio
 from orderlens.functions.dates import elapsed_seconds
 from orderlens.sources.model import Model
 
-PURCHASE = F.col("order_purchase_timestamp")
-APPROVED = F.col("order_approved_at")
-CARRIER = F.col("order_delivered_carrier_date")
-DELIVERED = F.col("order_delivered_customer_date")
+
+
+def _purchase() -> F.Column:
+    return F.col("order_purchase_timestamp")
+
+
+def _approved() -> F.Column:
+    return F.col("order_approved_at")
+
+
+def _carrier() -> F.Column:
+    return F.col("order_delivered_carrier_date")
+
+
+def _delivered() -> F.Column:
+    return F.col("order_delivered_customer_date")
 
 
 def _count_if(cond: F.Column) -> F.Column:
@@ -29,7 +41,7 @@ def anomaly_flag() -> F.Column:
     Approval before purchase is counted by ``lifecycle_violations`` but does not set
     the flag.
     """
-    return F.coalesce((CARRIER < APPROVED) | (DELIVERED < CARRIER), F.lit(False))
+    return F.coalesce((_carrier() < _approved()) | (_delivered() < _carrier()), F.lit(False))
 
 
 def null_profile(m: Model) -> DataFrame:
@@ -37,7 +49,7 @@ def null_profile(m: Model) -> DataFrame:
     return m.orders.agg(
         _count_if(F.col("order_id").isNull()).alias("null_order_id"),
         _count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
-        _count_if(PURCHASE.isNull()).alias("null_purchase_ts"),
+        _count_if(_purchase().isNull()).alias("null_purchase_ts"),
         _count_if(F.col("order_status").isNull()).alias("null_order_status"),
     )
 
@@ -45,9 +57,9 @@ def null_profile(m: Model) -> DataFrame:
 def lifecycle_violations(m: Model) -> DataFrame:
     """Strict inversions between adjacent lifecycle stages."""
     return m.orders.agg(
-        _count_if(APPROVED < PURCHASE).alias("approved_before_purchase"),
-        _count_if(CARRIER < APPROVED).alias("shipped_before_approved"),
-        _count_if(DELIVERED < CARRIER).alias("delivered_before_shipped"),
+        _count_if(_approved() < _purchase()).alias("approved_before_purchase"),
+        _count_if(_carrier() < _approved()).alias("shipped_before_approved"),
+        _count_if(_delivered() < _carrier()).alias("delivered_before_shipped"),
     )
 
 
@@ -107,7 +119,7 @@ def reviews_before_delivery(m: Model) -> DataFrame:
     """Reviews (not orders) created strictly before their order was delivered."""
     created = F.col("review_creation_date")
     return _reviews_with_order_times(m).agg(
-        _count_if(created < DELIVERED).alias("review_before_delivery")
+        _count_if(created < _delivered()).alias("review_before_delivery")
     )
 
 
@@ -115,7 +127,7 @@ def reviews_before_carrier(m: Model) -> DataFrame:
     """Reviews created strictly before their order reached the carrier."""
     created = F.col("review_creation_date")
     return _reviews_with_order_times(m).agg(
-        _count_if(created < CARRIER).alias("review_before_carrier")
+        _count_if(created < _carrier()).alias("review_before_carrier")
     )
 
 
@@ -126,8 +138,8 @@ def early_review_lead_hours(m: Model) -> DataFrame:
     zone or daylight-saving rule can change them.
     """
     created = F.col("review_creation_date")
-    early = _reviews_with_order_times(m).where(created < DELIVERED)
-    seconds = elapsed_seconds(DELIVERED, created)
+    early = _reviews_with_order_times(m).where(created < _delivered())
+    seconds = elapsed_seconds(_delivered(), created)
     return early.agg(F.sum(seconds).alias("s"), F.count(F.lit(1)).alias("n")).select(
         round_ratio(F.col("s"), F.col("n") * 3600, num_scale=6).alias("avg_hours_difference")
     )
@@ -161,11 +173,11 @@ def data_quality_scan(m: Model) -> DataFrame:
     orders = m.orders.agg(
         _count_if(F.col("order_id").isNull()).alias("null_order_id"),
         _count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
-        _count_if(PURCHASE.isNull()).alias("null_purchase_ts"),
+        _count_if(_purchase().isNull()).alias("null_purchase_ts"),
         _count_if(F.col("order_status").isNull()).alias("null_order_status"),
-        _count_if(APPROVED < PURCHASE).alias("approved_before_purchase"),
-        _count_if(CARRIER < APPROVED).alias("shipped_before_approved"),
-        _count_if(DELIVERED < CARRIER).alias("delivered_before_shipped"),
+        _count_if(_approved() < _purchase()).alias("approved_before_purchase"),
+        _count_if(_carrier() < _approved()).alias("shipped_before_approved"),
+        _count_if(_delivered() < _carrier()).alias("delivered_before_shipped"),
         F.count_if(anomaly_flag()).alias("lifecycle_anomaly"),
     )
     items = m.items.agg(
@@ -178,8 +190,8 @@ def data_quality_scan(m: Model) -> DataFrame:
     created = F.col("review_creation_date")
     invalid = m.reviews.agg(_count_if((score < 1) | (score > 5)).alias("invalid_review_score"))
     timed = _reviews_with_order_times(m).agg(
-        _count_if(created < DELIVERED).alias("review_before_delivery"),
-        _count_if(created < CARRIER).alias("review_before_carrier"),
+        _count_if(created < _delivered()).alias("review_before_delivery"),
+        _count_if(created < _carrier()).alias("review_before_carrier"),
     )
     no_review = delivered_without_review(m)
     parts = [orders, items, unpaid, invalid, timed, no_review]

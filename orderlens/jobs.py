@@ -22,6 +22,7 @@ from orderlens.plans import (
     reports,
     retention,
     revenue,
+    sketches,
 )
 from orderlens.sources.model import load_model, typed_model as _typed_model
 from orderlens.sources.storage import save_table
@@ -357,3 +358,13 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = save_table(build(m), f"analysis_{name}")
         rows.append((step, section, name, stored.count()))
     return spark.createDataFrame(rows, "step int, section string, query string, row_count bigint")
+
+
+def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct people per customer state."""
+    return sketches.approx_customers_by_state(load_model(spark, data_dir))
+
+
+def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ordering people per purchase month."""
+    return sketches.approx_monthly_buyers(load_model(spark, data_dir))

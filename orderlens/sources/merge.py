@@ -50,6 +50,10 @@ class BatchStore:
         self.version = rows[-1]["version"] if rows else 0
         self.locations = dict(rows[-1]["tables"]) if rows else {}
 
+    def reload(self) -> None:
+        """Re-read the ledger, for example after another process merged batches."""
+        self._load()
+
     def table(self, name: str) -> DataFrame:
         if name in self.locations:
             return self.spark.read.parquet(self.locations[name])

@@ -368,3 +368,15 @@ def approx_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ordering people per purchase month."""
     return sketches.approx_monthly_buyers(load_model(spark, data_dir))
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the declared keys and not-null rule, one row per rule."""
+    return quality.constraint_audit(load_model(spark, data_dir))
+
+
+def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sliceable measures per customer state and purchase month."""
+    from orderlens.plans import sliced
+
+    return sliced.sliced_measures(load_model(spark, data_dir), by=("customer_state", "month_start"))

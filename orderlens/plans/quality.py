@@ -199,3 +199,48 @@ def data_quality_scan(m: Model) -> DataFrame:
     for part in parts[1:]:
         rows = rows.unionByName(_as_rows(part))
     return rows.select("check_name", F.col("violations").cast("long").alias("violations"))
+
+
+def constraint_audit(m: Model) -> DataFrame:
+    """Violations of the declared primary keys, foreign keys and not-null rule, ten rows.
+
+    A primary key is violated by every null key and by every row beyond the first for a
+    repeated key. A foreign key is violated by a non-null value that matches no parent
+    key; a null is legal. Rules without violations report 0.
+    """
+    from orderlens.sources.schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS
+
+    def row(df: DataFrame, table: str, rule: str, column: str, violations: F.Column) -> DataFrame:
+        return df.agg(violations.cast("long").alias("violations")).select(
+            F.lit(table).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            "violations",
+        )
+
+    parts = []
+    for table, column in PRIMARY_KEYS:
+        key = F.col(column)
+        parts.append(
+            row(
+                m.table(table),
+                table,
+                "primary_key",
+                column,
+                F.count_if(key.isNull()) + F.count(key) - F.count_distinct(key),
+            )
+        )
+    for table, column, parent, parent_column in FOREIGN_KEYS:
+        orphans = (
+            m.table(table)
+            .where(F.col(column).isNotNull())
+            .select(column)
+            .join(m.table(parent).select(F.col(parent_column).alias(column)), column, "left_anti")
+        )
+        parts.append(row(orphans, table, "foreign_key", column, F.count(F.lit(1))))
+    for table, column in NOT_NULL:
+        parts.append(row(m.table(table), table, "not_null", column, F.count_if(F.col(column).isNull())))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

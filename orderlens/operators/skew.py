@@ -30,8 +30,8 @@ def find_hot_keys(
     *,
     count_col: str | None = None,
     total: int | None = None,
-    share: float = HOT_SHARE,
-    min_rows: int = HOT_MIN_ROWS,
+    share: float | None = None,
+    min_rows: int | None = None,
 ) -> DataFrame | None:
     """Return the keys of ``df`` holding more than ``max(share * total, min_rows)`` rows.
 
@@ -41,6 +41,8 @@ def find_hot_keys(
     safe to broadcast. Returns ``None`` when no key is hot.
     """
     keys = _keys(keys)
+    share = HOT_SHARE if share is None else share
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
     if total is None:
         total = df.count() if count_col is None else (df.agg(F.sum(count_col)).first()[0] or 0)
     threshold = max(int(total * share), int(min_rows))

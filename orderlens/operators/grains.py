@@ -28,7 +28,7 @@ def order_people(m: Model) -> DataFrame:
         month_start("order_purchase_timestamp").alias("month_start"),
     )
     people = m.customers.select("customer_id", PERSON, "customer_state")
-    return orders.join(people, "customer_id", "left")
+    return lookup_join(orders, people, "customer_id", "left")
 
 
 def person_order_counts(orders_with_people: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -52,7 +52,7 @@ def order_repeat_flags(m: Model, scope: str = "lifetime") -> DataFrame:
     if scope not in ("lifetime", "month"):
         raise ValueError(f"unknown repeat scope {scope!r}")
     counts = person_order_counts(op, by)
-    hot = find_hot_keys(counts, [PERSON, *by], count_col="n_orders")
+    hot = find_hot_keys(counts, [PERSON, *by], count_col="n_orders", total=m.rows("shop_orders"))
     flagged = lookup_join(op, counts, [PERSON, *by], "left", hot=hot, null_safe=True)
     return flagged.withColumn("is_repeat", F.coalesce(F.col("n_orders") > 1, F.lit(False)))
 
@@ -93,14 +93,26 @@ def lines_with_categories(m: Model, lines: DataFrame | None = None, how: str = "
     more than a small share are joined through a broadcast of their own rows.
     """
     lines = m.items if lines is None else lines
-    hot = find_hot_keys(lines, "product_id")
-    return lookup_join(lines, product_categories(m, how), "product_id", how, hot=hot)
+    return lookup_join(lines, product_categories(m, how), "product_id", how, hot=hot_products(m))
+
+
+def hot_products(m: Model) -> DataFrame | None:
+    """Products holding a large share of all order lines, found once per model.
+
+    Frames derived from the lines (per order, per person) hold at most as many rows per
+    product as the lines do, so the best-sellers of the line table are the keys to split
+    in every product lookup.
+    """
+    key = ("hot_keys", "order_items", "product_id")
+    if key not in m.cache:
+        m.cache[key] = find_hot_keys(m.items, "product_id", total=m.rows("order_items"))
+    return m.cache[key]
 
 
 def lines_with_orders(m: Model, orders: DataFrame, how: str = "left") -> DataFrame:
     """Order lines with ``line_revenue`` and the attributes of their order frame."""
     lines = m.items.withColumn("line_revenue", line_revenue())
-    return lines.join(orders, "order_id", how)
+    return lookup_join(lines, orders, "order_id", how)
 
 
 def paid_people(m: Model) -> DataFrame:

@@ -75,6 +75,18 @@ def _join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, null_safe:
     return fact.join(renamed, cond, how).drop(*[f"_dim_{k}" for k in keys])
 
 
+def _split_join(
+    fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame | None, null_safe: bool
+) -> DataFrame:
+    if hot is None:
+        return _join(fact, dim, keys, how, null_safe)
+    hot_keys = F.broadcast(hot)
+    hot_dim = F.broadcast(dim.join(hot_keys, keys, "left_semi"))
+    hot_part = _join(fact.join(hot_keys, keys, "left_semi"), hot_dim, keys, how, null_safe)
+    cold_part = _join(fact.join(hot_keys, keys, "left_anti"), dim, keys, how, null_safe)
+    return hot_part.unionByName(cold_part)
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -89,12 +101,19 @@ def lookup_join(
     matching dimension rows; the other rows take an ordinary shuffled join. Both halves
     together return exactly the rows of the plain join. With ``null_safe`` a null key
     matches a null key, as grouping does.
+
+    In a left join a null key matches nothing, yet a shuffle would send every such row to
+    the same task. Those rows therefore skip the join and get null dimension columns.
     """
     keys = _keys(keys)
-    if hot is None:
-        return _join(fact, dim, keys, how, null_safe)
-    hot_keys = F.broadcast(hot)
-    hot_dim = F.broadcast(dim.join(hot_keys, keys, "left_semi"))
-    hot_part = _join(fact.join(hot_keys, keys, "left_semi"), hot_dim, keys, how, null_safe)
-    cold_part = _join(fact.join(hot_keys, keys, "left_anti"), dim, keys, how, null_safe)
-    return hot_part.unionByName(cold_part)
+    if how != "left" or null_safe:
+        return _split_join(fact, dim, keys, how, hot, null_safe)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    unmatched = fact.where(any_null).select(
+        *fact.columns,
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name not in keys],
+    )
+    matched = _split_join(fact.where(~any_null), dim, keys, "left", hot, False)
+    return matched.unionByName(unmatched)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import round_ratio
+from orderlens.functions import month_start, round_ratio
 from orderlens.operators.cohorts import cohort_cells, first_months, person_months
 from orderlens.operators.grains import PERSON, order_people
 from orderlens.sources.model import Model
@@ -13,8 +13,6 @@ from orderlens.sources.model import Model
 
 def month_start_column(m: Model) -> DataFrame:
     """Every order, unchanged, with the first day of its purchase month."""
-    from orderlens.functions import month_start
-
     return m.orders.withColumn("month_start", month_start("order_purchase_timestamp"))
 
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from orderlens.functions import line_revenue, month_start
 from orderlens.operators.grains import PERSON, lines_with_categories
+from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
 
 FACT_COLUMNS = [
@@ -39,13 +38,6 @@ def order_line_facts(m: Model) -> DataFrame:
         month_start("order_purchase_timestamp").alias("month_start"),
     )
     people = m.customers.select("customer_id", PERSON, "customer_state")
-    order_attrs = orders.join(people, "customer_id", "left").drop("customer_id")
-    lines = m.items.withColumn("line_revenue", line_revenue()).join(order_attrs, "order_id", "left")
+    order_attrs = lookup_join(orders, people, "customer_id", "left").drop("customer_id")
+    lines = lookup_join(m.items.withColumn("line_revenue", line_revenue()), order_attrs, "order_id", "left")
     return lines_with_categories(m, lines, "left").select(*FACT_COLUMNS)
-
-
-def lines_fact_filtered(facts: DataFrame, **equals: object) -> DataFrame:
-    """Convenience filter of the fact table by exact column values."""
-    for col, value in equals.items():
-        facts = facts.where(F.col(col) == F.lit(value))
-    return facts

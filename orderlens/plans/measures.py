@@ -25,6 +25,7 @@ from orderlens.operators.grains import (
     order_repeat_flags,
     person_order_counts,
 )
+from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
 
 STATE = "customer_state"
@@ -142,9 +143,9 @@ def month_line_stats(m: Model, scope: str = "month") -> DataFrame:
 def total_item_revenue(m: Model) -> DataFrame:
     """Line revenue per purchase month; lines of missing or undated orders form the null month."""
     months = m.orders.select("order_id", month_start("order_purchase_timestamp").alias(MONTH))
+    lines = m.items.select("order_id", line_revenue().alias("line_revenue"))
     return (
-        m.items.select("order_id", line_revenue().alias("line_revenue"))
-        .join(months, "order_id", "left")
+        lookup_join(lines, months, "order_id", "left")
         .groupBy(MONTH)
         .agg(F.sum("line_revenue").cast(RESULT_MONEY).alias("total_revenue"))
     )
@@ -239,8 +240,7 @@ def lifetime_totals(m: Model) -> DataFrame:
     flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat")
     lr = F.col("line_revenue")
     lines = (
-        m.items.select("order_id", line_revenue().alias("line_revenue"))
-        .join(flags, "order_id", "left")
+        lookup_join(m.items.select("order_id", line_revenue().alias("line_revenue")), flags, "order_id", "left")
         .select(
             lr.alias("t"),
             F.when(F.col("is_repeat"), lr).alias("r"),
@@ -319,8 +319,8 @@ def _category_lines(m: Model, repeat_only: bool = False) -> DataFrame:
     Lines are reduced to one row per product and order before the product lookup.
     """
     flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat")
-    lines = m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")).join(
-        flags, "order_id", "left"
+    lines = lookup_join(
+        m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")), flags, "order_id", "left"
     )
     if repeat_only:
         lines = lines.where(F.col("is_repeat"))

@@ -8,7 +8,7 @@ reviews are legal and are kept.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,15 @@ class Model:
     reviews: DataFrame
     products: DataFrame
     categories: DataFrame
+    # Memo of row counts and derived key lists, computed at most once per model.
+    cache: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def rows(self, name: str) -> int:
+        """Row count of a table, counted once (Parquet answers it from file footers)."""
+        key = ("rows", name)
+        if key not in self.cache:
+            self.cache[key] = self.table(name).count()
+        return self.cache[key]
 
     @property
     def spark(self) -> SparkSession:

@@ -92,8 +92,11 @@ def lines_with_categories(m: Model, lines: DataFrame | None = None, how: str = "
     best-selling products can hold a large share of all lines, so the products holding
     more than a small share are joined through a broadcast of their own rows.
     """
-    lines = m.items if lines is None else lines
-    return lookup_join(lines, product_categories(m, how), "product_id", how, hot=hot_products(m))
+    scan = lines is None
+    lines = m.items if scan else lines
+    return lookup_join(
+        lines, product_categories(m, how), "product_id", how, hot=hot_products(m), bypass_nulls=scan
+    )
 
 
 def hot_products(m: Model) -> DataFrame | None:

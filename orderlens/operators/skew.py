@@ -94,6 +94,7 @@ def lookup_join(
     how: str = "left",
     hot: DataFrame | None = None,
     null_safe: bool = False,
+    bypass_nulls: bool = False,
 ) -> DataFrame:
     """Join ``fact`` to ``dim``, which holds at most one row per key.
 
@@ -102,11 +103,14 @@ def lookup_join(
     together return exactly the rows of the plain join. With ``null_safe`` a null key
     matches a null key, as grouping does.
 
-    In a left join a null key matches nothing, yet a shuffle would send every such row to
-    the same task. Those rows therefore skip the join and get null dimension columns.
+    In a left join a null key matches nothing, yet a shuffle sends every such row to the
+    same task. With ``bypass_nulls`` those rows skip the join and get null dimension
+    columns. The fact is then read twice, so this suits a fact that is a table scan (the
+    null branch reads only row groups holding nulls); for a computed fact, adaptive
+    execution's skew-join splitting handles a large null partition instead.
     """
     keys = _keys(keys)
-    if how != "left" or null_safe:
+    if how != "left" or null_safe or not bypass_nulls:
         return _split_join(fact, dim, keys, how, hot, null_safe)
     any_null = F.lit(False)
     for k in keys:

@@ -38,6 +38,8 @@ def order_line_facts(m: Model) -> DataFrame:
         month_start("order_purchase_timestamp").alias("month_start"),
     )
     people = m.customers.select("customer_id", PERSON, "customer_state")
-    order_attrs = lookup_join(orders, people, "customer_id", "left").drop("customer_id")
-    lines = lookup_join(m.items.withColumn("line_revenue", line_revenue()), order_attrs, "order_id", "left")
+    order_attrs = lookup_join(orders, people, "customer_id", "left", bypass_nulls=True).drop("customer_id")
+    lines = lookup_join(
+        m.items.withColumn("line_revenue", line_revenue()), order_attrs, "order_id", "left", bypass_nulls=True
+    )
     return lines_with_categories(m, lines, "left").select(*FACT_COLUMNS)

@@ -320,7 +320,10 @@ def _category_lines(m: Model, repeat_only: bool = False) -> DataFrame:
     """
     flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat")
     lines = lookup_join(
-        m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")), flags, "order_id", "left"
+        m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")),
+        flags,
+        "order_id",
+        "left",
     )
     if repeat_only:
         lines = lines.where(F.col("is_repeat"))

@@ -28,7 +28,7 @@ def test_split_join_equals_plain_join(spark, how, null_safe):
     fact, dim = _fact_dim(spark)
     hot = find_hot_keys(fact, "k", share=0.2, min_rows=0)
     assert [r.k for r in hot.collect()] == ["hot"]
-    split = lookup_join(fact, dim, "k", how, hot=hot, null_safe=null_safe)
+    split = lookup_join(fact, dim, "k", how, hot=hot, null_safe=null_safe, bypass_nulls=True)
     plain = lookup_join(fact, dim, "k", how, null_safe=null_safe)
     assert spark_rows(split.select("k", "v", "name")) == spark_rows(plain.select("k", "v", "name"))
 

@@ -24,22 +24,25 @@ def _bucket(value: F.Column) -> F.Column:
     return F.floor(scaled).cast("long")
 
 
-def descending_running_total(values: DataFrame, value_col: str, weight_col: str | None = None) -> DataFrame:
+def descending_running_total(
+    values: DataFrame, value_col: str, weight_col: str | None = None, keep_nulls: bool = False
+) -> DataFrame:
     """Per distinct non-null ``value_col``: how many rows share it and their running total.
 
     Returns ``value``, ``rows`` (rows holding that value), ``value_total`` (their sum),
     ``running_total`` (sum over all rows whose value is at least this one, so ties share
     one running total) and ``grand_total`` (sum over all non-null rows). When
-    ``weight_col`` is given, ``rows`` sums it instead of counting rows.
+    ``weight_col`` is given, ``rows`` sums it instead of counting rows. With
+    ``keep_nulls`` one more row counts the rows whose value is null; its value, totals and
+    running total are null, so callers can count the whole population from one pass.
     """
     v = F.col(value_col)
     weight = F.lit(1) if weight_col is None else F.col(weight_col)
-    per_value = (
-        values.where(v.isNotNull())
-        .groupBy(v.alias("value"))
-        .agg(F.sum(weight).alias("rows"), F.sum(v).alias("value_total"))
-        .withColumn("bucket", _bucket(F.col("value")))
-    )
+    grouped = values.groupBy(v.alias("value")).agg(F.sum(weight).alias("rows"), F.sum(v).alias("value_total"))
+    if keep_nulls:
+        null_group = grouped.where(F.col("value").isNull())
+    grouped = grouped.where(F.col("value").isNotNull())
+    per_value = grouped.withColumn("bucket", _bucket(F.col("value")))
     bucket_totals = per_value.groupBy("bucket").agg(F.sum("value_total").alias("bucket_total"))
     # The bucket table has at most a few thousand rows, so one ordered window over it is cheap.
     above = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,7 +55,7 @@ def descending_running_total(values: DataFrame, value_col: str, weight_col: str
     within = Window.partitionBy("bucket").orderBy(F.col("value").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return (
+    out = (
         per_value.join(F.broadcast(offsets), "bucket")
         .withColumn(
             "running_total",
@@ -60,3 +63,14 @@ def descending_running_total(values: DataFrame, value_col: str, weight_col: str
         )
         .select("value", "rows", "value_total", "running_total", "grand_total")
     )
+    if keep_nulls:
+        out = out.unionByName(
+            null_group.select(
+                "value",
+                "rows",
+                "value_total",
+                F.lit(None).cast(out.schema["running_total"].dataType).alias("running_total"),
+                F.lit(None).cast(out.schema["grand_total"].dataType).alias("grand_total"),
+            )
+        )
+    return out

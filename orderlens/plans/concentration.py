@@ -25,29 +25,17 @@ def _within(running: F.Column, total: F.Column, share: Decimal) -> F.Column:
     return running <= total * F.lit(share)
 
 
-def _people_running(m: Model) -> tuple[DataFrame, DataFrame]:
-    people = paid_people(m)
-    running = descending_running_total(people, "revenue")
-    return people, running
-
-
 def customer_pareto(m: Model, share: Decimal = SHARE) -> DataFrame:
-    """Paid people, how many top payers fit within ``share`` of payments, and their percentage."""
-    people, running = _people_running(m)
-    # People and qualifying value groups are stacked and summed in one aggregate.
-    stacked = people.select(
-        F.lit(1).alias("person"), F.lit(None).cast("long").alias("qualifying")
-    ).unionByName(
-        running.select(
-            F.lit(0).alias("person"),
-            F.when(
-                _within(F.col("running_total"), F.col("grand_total"), share), F.col("rows")
-            ).cast("long").alias("qualifying"),
-        )
-    )
-    both = stacked.agg(
-        F.coalesce(F.sum("person"), F.lit(0)).cast("long").alias("total_customers"),
-        F.sum("qualifying").alias("customers_contributing_80pct"),
+    """Paid people, how many top payers fit within ``share`` of payments, and their percentage.
+
+    One running-total pass also counts people whose revenue is null, so the population
+    and the qualifying people come from the same aggregate.
+    """
+    running = descending_running_total(paid_people(m), "revenue", keep_nulls=True)
+    within = _within(F.col("running_total"), F.col("grand_total"), share)
+    both = running.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_customers"),
+        F.sum(F.when(within, F.col("rows"))).cast("long").alias("customers_contributing_80pct"),
     )
     return both.select(
         "total_customers",
@@ -62,7 +50,8 @@ def customer_pareto(m: Model, share: Decimal = SHARE) -> DataFrame:
 
 def pareto_customer_list(m: Model, share: Decimal = SHARE) -> DataFrame:
     """The top-paying people whose running revenue stays within ``share`` of the total."""
-    people, running = _people_running(m)
+    people = paid_people(m)
+    running = descending_running_total(people, "revenue")
     qualifying = running.where(_within(F.col("running_total"), F.col("grand_total"), share)).select(
         F.col("value").alias("revenue"), "rows", "running_total", "grand_total"
     )

@@ -286,8 +286,35 @@ def avg_spend_one_time(m: Model) -> DataFrame:
     )
 
 
-def sustainability_kpis(m: Model) -> DataFrame:
-    """Headline revenue-sustainability figures in one row, unrounded."""
+def _period_filter(period: tuple | None) -> dict | None:
+    if period is None:
+        return None
+    first, last = period
+    return {"order": F.col(MONTH).between(F.lit(first), F.lit(last))}
+
+
+def sustainability_kpis(m: Model, period: tuple | None = None) -> DataFrame:
+    """Headline revenue-sustainability figures in one row, unrounded.
+
+    ``period`` is an optional (first month, last month) range of purchase months; orders
+    outside it are filtered out, and repeat status is then judged within the period.
+    """
+    if period is not None:
+        from orderlens.plans.sliced import sliced_measures
+
+        s = sliced_measures(
+            m,
+            ["total_item_revenue", "repeat_rate", "repeat_revenue_ratio", "avg_spend_repeat", "avg_spend_one_time"],
+            by=[],
+            where=_period_filter(period),
+        )
+        return s.select(
+            F.col("total_item_revenue").alias("total_revenue"),
+            "repeat_rate",
+            F.col("repeat_revenue_ratio").alias("repeat_revenue_share"),
+            "avg_spend_repeat",
+            "avg_spend_one_time",
+        )
     return lifetime_totals(m).select(
         F.col("total").cast(RESULT_MONEY).alias("total_revenue"),
         safe_fraction("repeaters", "people").alias("repeat_rate"),
@@ -300,8 +327,17 @@ def sustainability_kpis(m: Model) -> DataFrame:
     )
 
 
-def retention_kpis(m: Model) -> DataFrame:
-    """Headline retention figures in one row, unrounded."""
+def retention_kpis(m: Model, period: tuple | None = None) -> DataFrame:
+    """Headline retention figures in one row, unrounded; ``period`` as in ``sustainability_kpis``."""
+    if period is not None:
+        from orderlens.plans.sliced import sliced_measures
+
+        return sliced_measures(
+            m,
+            ["repeat_customers", "repeat_revenue", "repeat_rate", "avg_spend_repeat"],
+            by=[],
+            where=_period_filter(period),
+        )
     return lifetime_totals(m).select(
         F.col("repeaters").cast("long").alias("repeat_customers"),
         F.col("repeat").cast(RESULT_MONEY).alias("repeat_revenue"),

@@ -122,10 +122,14 @@ def sliced_measures(
     counts = owned.groupBy(PERSON, *scope_by).agg(F.count(F.lit(1)).alias("class_n"))
     flags = owned.join(counts, [PERSON, *scope_by], "inner").select("order_id", "class_n")
 
-    # Lines: every side.
-    attrs = orders.join(records, "customer_id", "left" if "customer" not in where else "inner")
+    # Lines: every side. Without a customer or order filter, lines whose order or record is
+    # missing stay in, under a null slice value, as the unsliced line total keeps them.
+    filtered = "customer" in where or "order" in where
+    attrs = orders.join(records, "customer_id", "inner" if "customer" in where else "left")
     lines = m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")).join(
-        attrs.select("order_id", "month_start", "order_status", "customer_state"), "order_id", "inner"
+        attrs.select("order_id", "month_start", "order_status", "customer_state"),
+        "order_id",
+        "inner" if filtered else "left",
     )
     if prod_by or "product" in where:
         lines = lines_with_categories(m, lines).withColumnRenamed("product_category_name_english", "category")
@@ -142,13 +146,14 @@ def sliced_measures(
         )
     )
 
-    # Rows: the slice combinations that occur at the finest grain asked for.
-    if prod_by:
-        base = lines.select(*by).distinct()
-    elif order_by:
-        base = placed.select(*by).distinct()
-    else:
-        base = customers.select(*by).distinct()
+    # Rows: the slice combinations that occur among lines, and among orders or customer
+    # records when those carry every slice column.
+    base = lines.select(*by)
+    if not prod_by:
+        base = base.unionByName(placed.select(*by))
+    if not prod_by and not order_by:
+        base = base.unionByName(customers.select(*by))
+    base = base.distinct()
 
     table = _join(base, people, cust_by)
     table = _join(table, order_stats, [*cust_by, *order_by])

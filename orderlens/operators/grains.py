@@ -52,7 +52,7 @@ def order_repeat_flags(m: Model, scope: str = "lifetime") -> DataFrame:
     if scope not in ("lifetime", "month"):
         raise ValueError(f"unknown repeat scope {scope!r}")
     counts = person_order_counts(op, by)
-    hot = find_hot_keys(counts, [PERSON, *by], count_col="n_orders", total=m.rows("shop_orders"))
+    hot = find_hot_keys(counts, [PERSON, *by], count_col="n_orders", total=m.rows("shop_orders"), lazy=True)
     flagged = lookup_join(op, counts, [PERSON, *by], "left", hot=hot, null_safe=True)
     return flagged.withColumn("is_repeat", F.coalesce(F.col("n_orders") > 1, F.lit(False)))
 

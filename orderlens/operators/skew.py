@@ -32,13 +32,19 @@ def find_hot_keys(
     total: int | None = None,
     share: float | None = None,
     min_rows: int | None = None,
+    lazy: bool = False,
 ) -> DataFrame | None:
     """Return the keys of ``df`` holding more than ``max(share * total, min_rows)`` rows.
 
     When ``count_col`` is given, ``df`` is already one row per key with its row count
-    (for example a per-person aggregate), and no extra aggregation is needed. At most
-    ``1 / share`` keys can pass the threshold, so the result is small by construction and
-    safe to broadcast. Returns ``None`` when no key is hot.
+    (for example a per-person aggregate), and no extra aggregation is needed. ``total``
+    may be an upper bound of the row count. At most ``1 / share`` keys can pass the
+    threshold, so the result is small by construction and safe to broadcast. Returns
+    ``None`` when no key can be hot.
+
+    With ``lazy`` the keys are returned as an unevaluated frame instead of being
+    collected: when ``df`` is an aggregate the query computes anyway, the key list then
+    shares its shuffle instead of computing it in a separate job.
     """
     keys = _keys(keys)
     share = HOT_SHARE if share is None else share
@@ -56,6 +62,8 @@ def find_hot_keys(
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     hot = counts.where(not_null & (F.col("_rows") > F.lit(threshold))).select(*keys)
+    if lazy:
+        return hot
     rows = hot.collect()
     if not rows:
         return None

@@ -56,7 +56,7 @@ def pareto_customer_list(m: Model, share: Decimal = SHARE) -> DataFrame:
         F.col("value").alias("revenue"), "rows", "running_total", "grand_total"
     )
     # Many people can share one revenue value; such values are joined by broadcast.
-    hot = find_hot_keys(qualifying, "revenue", count_col="rows", total=m.rows("shop_orders"))
+    hot = find_hot_keys(qualifying, "revenue", count_col="rows", total=m.rows("shop_orders"), lazy=True)
     listed = lookup_join(
         people.where(F.col("revenue").isNotNull()).select(PERSON, "revenue"),
         qualifying.drop("rows"),

@@ -53,3 +53,12 @@ def test_jobs_unchanged_when_hot_keys_split(spark, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_SHARE", 0.01)
     split_df = getattr(jobs, name)(spark, folder)
     assert spark_rows(split_df) == plain
+
+
+def test_lazy_hot_keys_give_the_same_join(spark):
+    fact, dim = _fact_dim(spark)
+    counts = fact.groupBy("k").count()
+    hot = find_hot_keys(counts, "k", count_col="count", total=fact.count(), share=0.2, min_rows=0, lazy=True)
+    split = lookup_join(fact, counts, "k", "left", hot=hot)
+    plain = fact.join(counts, "k", "left")
+    assert spark_rows(split.select("k", "v", "count")) == spark_rows(plain.select("k", "v", "count"))

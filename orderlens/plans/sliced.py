@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import RESULT_MONEY, line_revenue, month_start, safe_fraction
 from orderlens.operators.grains import PERSON, lines_with_categories
+from orderlens.operators.skew import find_hot_keys, lookup_join
 from orderlens.sources.model import Model
 
 SIDES = {
@@ -120,7 +121,11 @@ def sliced_measures(
     )
     owned = classify_orders.join(m.customers.select("customer_id", PERSON), "customer_id", "inner")
     counts = owned.groupBy(PERSON, *scope_by).agg(F.count(F.lit(1)).alias("class_n"))
-    flags = owned.join(counts, [PERSON, *scope_by], "inner").select("order_id", "class_n")
+    # A null month is a month of its own when a person's orders are counted.
+    hot = find_hot_keys(counts, [PERSON, *scope_by], count_col="class_n", total=m.rows("shop_orders"), lazy=True)
+    flags = lookup_join(owned, counts, [PERSON, *scope_by], "inner", hot=hot, null_safe=True).select(
+        "order_id", "class_n"
+    )
 
     # Lines: every side. Without a customer or order filter, lines whose order or record is
     # missing stay in, under a null slice value, as the unsliced line total keeps them.

@@ -347,7 +347,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole analysis in script order, storing each step's result.
+    """Run the whole analysis section by section, storing each step's result.
 
     Returns one row per step: its position, section, name and stored row count.
     """

@@ -1,4 +1,4 @@
-"""Whole runs: the dashboard datasets and the full analysis, in the order an analyst runs them."""
+"""Whole runs: the dashboard datasets and the full analysis in the order its sections build on each other."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ DASHBOARD: dict[str, Callable[[Model], DataFrame]] = {
     "new_vs_repeat_trend": measures.new_vs_repeat_trend,
 }
 
-# The analysis script's sections in order: quality first, then reconciliation, revenue,
+# The full analysis, section by section: quality first, then reconciliation, revenue,
 # retention, cohorts, concentration, category retention and the target uplift.
 ANALYSIS: list[tuple[str, str, Callable[[Model], DataFrame]]] = [
     ("quality", "data_quality_scan", quality.data_quality_scan),

@@ -60,8 +60,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Alternative spellings accepted on input, mapped to the declared name. The source
-# script of this analysis misspells one column and one table this way.
+# Alternative spellings accepted on input, mapped to the declared name: older exports
+# name the freight column and the translation table this way.
 COLUMN_ALIASES: dict[str, str] = {"frieght_value": "freight_value"}
 TABLE_ALIASES: dict[str, str] = {"category_transalation": "category_translation"}
 

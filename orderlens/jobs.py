@@ -136,6 +136,14 @@ def repeat_target_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra revenue at a five percent repeat share."""
     return retention.repeat_target_uplift(load_model(spark, data_dir))
 
+def repeat_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each repeat person's first order to their second."""
+    return retention.repeat_gap_days(load_model(spark, data_dir))
+
+def repeat_gap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People per time to second purchase, with the running share."""
+    return retention.repeat_gap_curve(load_model(spark, data_dir))
+
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's order count and payment total."""
     return retention.customer_order_summary(load_model(spark, data_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import RESULT_MONEY, r2, round_ratio
@@ -19,6 +19,7 @@ from orderlens.operators.grains import (
     payment_order_totals,
     person_order_counts,
 )
+from orderlens.operators.skew import find_hot_keys, lookup_join
 from orderlens.sources.model import Model
 
 REPEAT_TARGET = Decimal("0.05")
@@ -113,3 +114,75 @@ def customer_order_summary(m: Model) -> DataFrame:
     )
     everyone = m.customers.select(PERSON).distinct()
     return everyone.join(per_person, PERSON, "left")
+
+
+def repeat_gaps(m: Model) -> DataFrame:
+    """Per repeat person, the time from their first order to their second.
+
+    Only orders with a person and a purchase time take part. The second order is the
+    next one in purchase time; when two orders share the earliest time, the second order
+    is placed at that same time and the gap is zero. ``gap_days`` counts calendar days
+    between the two purchase dates.
+
+    Each person's first time and order count come from one aggregation with map-side
+    combining. The orders then meet that per-person row in a lookup join whose hot
+    people (a few accounts holding a large share of all orders) take a broadcast of
+    their own rows, and a second aggregation finds the next time after the first. No
+    step gathers a person's orders into one list or one window partition.
+    """
+    timed = (
+        order_people(m)
+        .where(F.col(PERSON).isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+        .select(PERSON, F.col("order_purchase_timestamp").alias("ts"))
+    )
+    firsts = (
+        timed.groupBy(PERSON)
+        .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_orders"))
+        .where(F.col("n_orders") > 1)
+    )
+    hot = find_hot_keys(firsts, PERSON, count_col="n_orders", total=m.rows("shop_orders"), lazy=True)
+    joined = lookup_join(timed, firsts, PERSON, "inner", hot=hot)
+    at_first = F.col("ts") == F.col("first_ts")
+    seconds = joined.groupBy(PERSON).agg(
+        F.min("first_ts").alias("first_purchase_ts"),
+        F.count_if(at_first).alias("n_at_first"),
+        F.min(F.when(~at_first, F.col("ts"))).alias("next_ts"),
+    )
+    second = F.when(F.col("n_at_first") > 1, F.col("first_purchase_ts")).otherwise(F.col("next_ts"))
+    return seconds.select(
+        PERSON,
+        "first_purchase_ts",
+        second.alias("second_purchase_ts"),
+        F.datediff(F.to_date(second), F.to_date("first_purchase_ts")).alias("gap_days"),
+    )
+
+
+def repeat_gap_days(m: Model) -> DataFrame:
+    """Repeat people with their first and second purchase times and the days between."""
+    return repeat_gaps(m).orderBy("gap_days", PERSON)
+
+
+def repeat_gap_curve(m: Model) -> DataFrame:
+    """Time to second purchase: people per gap in days and the running share.
+
+    ``cumulative_share_percent`` is the share of all repeat people whose second order
+    came within ``gap_days`` days, as a percentage rounded to two places. The window
+    runs over one row per distinct gap, whose number is bounded by the calendar span of
+    the data rather than by its size.
+    """
+    per_gap = repeat_gaps(m).groupBy("gap_days").agg(F.count(F.lit(1)).alias("people"))
+    running = Window.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everyone = Window.partitionBy()
+    return (
+        per_gap.withColumn("cumulative_people", F.sum("people").over(running))
+        .withColumn("repeat_people", F.sum("people").over(everyone))
+        .select(
+            "gap_days",
+            "people",
+            "cumulative_people",
+            round_ratio("cumulative_people", "repeat_people", times=100).alias(
+                "cumulative_share_percent"
+            ),
+        )
+        .orderBy("gap_days")
+    )

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import cohorts, concentration, measures, quality, reconcile, retention, revenue, sliced
+from orderlens.sources.model import Model
+from orderlens.sources.schemas import SCHEMAS
 
 from .golden import golden_model
 
@@ -112,3 +114,53 @@ def test_sliced_month_filter(m):
         )
     )
     assert got == (D("300.00"), 2)
+
+
+def test_repeat_gaps(m):
+    got = [(r.customer_unique_id, r.gap_days) for r in retention.repeat_gap_days(m).collect()]
+    assert got == [("u1", 15), ("u2", 66)]
+    assert rows(retention.repeat_gap_curve(m), ["gap_days"]) == [(15, 1, 1, D("50.00")), (66, 1, 2, D("100.00"))]
+
+
+def test_repeat_gaps_ties_and_missing_times(spark):
+    # Made-up people: t1 places two orders at the same minute, t2 has a third order with no
+    # purchase time, t3 has one timed order and one untimed, t4's second order crosses
+    # midnight, and an order naming no known customer belongs to nobody.
+    def ts(text):
+        return None if text is None else dt.datetime.strptime(text, "%Y-%m-%d %H:%M")
+
+    customers = [("k1", "t1"), ("k2", "t1"), ("k3", "t2"), ("k4", "t3"), ("k5", "t4")]
+    orders = [
+        ("a1", "k1", "2018-01-01 10:00"),
+        ("a2", "k2", "2018-01-01 10:00"),
+        ("a3", "k1", "2018-01-03 10:00"),
+        ("b1", "k3", "2018-01-05 08:00"),
+        ("b2", "k3", None),
+        ("b3", "k3", "2018-01-09 07:00"),
+        ("c1", "k4", "2018-02-01 00:00"),
+        ("c2", "k4", None),
+        ("d1", "k5", "2018-03-01 23:50"),
+        ("d2", "k5", "2018-03-02 00:10"),
+        ("x1", "nobody", "2018-01-01 00:00"),
+        ("x2", "nobody", "2018-01-02 00:00"),
+    ]
+    frames = {
+        "customers": [(c, u, None, None, "SP") for c, u in customers],
+        "shop_orders": [(o, c, "delivered", ts(p), None, None, None, None) for o, c, p in orders],
+        "order_items": [],
+        "order_payments": [],
+        "order_reviews": [],
+        "products": [],
+        "category_translation": [],
+    }
+    small = Model.from_frames(
+        {name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in frames.items()}
+    )
+    got = rows(retention.repeat_gap_days(small), ["customer_unique_id"])
+    assert got == [
+        ("t1", ts("2018-01-01 10:00"), ts("2018-01-01 10:00"), 0),
+        ("t2", ts("2018-01-05 08:00"), ts("2018-01-09 07:00"), 4),
+        ("t4", ts("2018-03-01 23:50"), ts("2018-03-02 00:10"), 1),
+    ]
+    curve = rows(retention.repeat_gap_curve(small), ["gap_days"])
+    assert curve == [(0, 1, 1, D("33.33")), (1, 1, 2, D("66.67")), (4, 1, 3, D("100.00"))]

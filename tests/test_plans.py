@@ -26,6 +26,7 @@ BATCH_PLANS = {
     "reconciliation_report": reconcile.reconciliation_report,
     "monthly_growth": revenue.monthly_growth,
     "repeat_target_uplift": retention.repeat_target_uplift,
+    "repeat_gap_curve": retention.repeat_gap_curve,
     "cohort_retention": cohorts.cohort_retention,
     "customer_pareto": concentration.customer_pareto,
     "pareto_customer_list": concentration.pareto_customer_list,
@@ -49,6 +50,12 @@ def test_person_running_total_is_partitioned(m):
     assert any("bucket" in w and "value" in w for w in windows)
 
 
+def test_second_purchase_needs_no_window_over_people(m):
+    # Two aggregations find each person's first and next purchase time, so no window
+    # partition has to hold one person's orders.
+    assert "Window" not in plan_text(retention.repeat_gap_days(m))
+
+
 def test_bucketed_reconciliation_needs_no_hash_shuffle(spark, m):
     items, payments = layout.bucketed_order_tables(m)
     text = plan_text(reconcile.mismatch_over_tolerance_of(items, payments))

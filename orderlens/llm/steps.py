@@ -1,0 +1,18 @@
+"""Intermediate results that outlive the executors which computed them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from orderlens.sources.storage import new_location
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the cluster's shared storage and read it back.
+
+    Later steps then start from files that every executor can read, so a lost executor costs
+    no more than its running tasks, and a result used twice is computed once.
+    """
+    location = new_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -120,14 +120,14 @@ def _likely_links(reps: DataFrame, least: float) -> DataFrame:
         if large[-1].isEmpty():
             break
         walks = walks.join(large[-1], step == F.col(f"node{level}"), "left_semi")
-    node, rows = F.lit(None).cast("long"), F.lit(None).cast("long")
-    placed = reps.select("rep", "sketch", trees.alias("path"))
-    for k, above in enumerate(large):
-        placed = placed.join(above, F.col("path")[k] == above[f"node{k}"], "left")
-        last = k == LEVELS - 1
-        node = F.coalesce(node, F.when(F.col(f"node{k}").isNull() | F.lit(last), F.col("path")[k]))
-        rows = F.col(f"rows{k}") if last else rows
-    cells = _paired_cells(placed, node, F.coalesce(rows, F.lit(1)), F.lit(NODE_ROWS), ["rep", "sketch"])
+    placed, node = reps.select("rep", "sketch", trees.alias("path")), F.lit(None).cast("long")
+    for level, above in enumerate(large):
+        placed = placed.join(above, F.col("path")[level] == F.col(f"node{level}"), "left")
+        node = F.coalesce(node, F.when(F.col(f"node{level}").isNull(), F.col("path")[level]))
+    cells = placed.where(node.isNotNull()).select("rep", "sketch", node.alias("cell"))
+    if len(large) == LEVELS:
+        still = placed.where(node.isNull())
+        cells = cells.unionByName(_paired_cells(still, F.col(f"node{LEVELS - 1}"), F.col(f"rows{LEVELS - 1}"), F.lit(NODE_ROWS), ["rep", "sketch"]))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
@@ -183,7 +183,8 @@ def _checked_links(docs: DataFrame, maybe: DataFrame, shingle_words: int, percen
     block = F.least(F.greatest(F.col("rows") / 32, F.lit(64)), F.lit(NODE_ROWS))
     cells = _paired_cells(members, F.col("component"), F.col("rows"), block, ["rep"])
     whole = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
-    placed = whole.join(cells.groupBy("rep").agg(F.collect_list("cell").alias("cells")), "rep").select("rep", "text", F.explode("cells").alias("cell"))
+    # Merged at every size: the list of documents to compare grows with the corpus.
+    placed = whole.join(cells.groupBy("rep").agg(F.collect_list("cell").alias("cells")).hint("merge"), "rep").select("rep", "text", F.explode("cells").alias("cell"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):

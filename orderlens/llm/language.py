@@ -3,7 +3,7 @@
 A text is the vector of its letter trigrams, weighted by TF-IDF and scaled to length one. Each
 language has several centroids, found by clustering texts known to be in it, so that it may hold
 different kinds of text. A text gets the language of the centroid with the highest cosine, and is
-rejected if even that one is further off than any text of that length in the training sample.
+rejected if even that one is much further off than any text of that length in the training sample.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     found = np.zeros(GRAMS + 1)
     for row in rows:
         found[row["gram"]] = row["texts"]
-    weights = np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32) + np.float32(0.1)
+    weights = np.log1p(found[-1] / (1 + found[:-1])).astype(np.float32)
 
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     share = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) * F.col("rows") < F.lit(sample * 1_000_000)
@@ -126,9 +126,9 @@ def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     shape = pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("floors", pa.list_(pa.float64()))])
     fitted = sorted(chosen.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, floors array<double>").collect())
     centroids = np.array([row["centre"] for row in fitted], np.float32).reshape(-1, GRAMS)
-    # Half the least cosine seen, and never more for short texts than for longer ones.
+    # A quarter of the least cosine seen, and never more for short texts than for longer ones.
     least = np.array([row["floors"] for row in fitted]).reshape(-1, LENGTH_CLASSES).min(axis=0, initial=1)
-    return LanguageModel(weights, centroids, [row["lang"] for row in fitted], np.minimum.accumulate(least[::-1])[::-1] / 2)
+    return LanguageModel(weights, centroids, [row["lang"] for row in fitted], np.minimum.accumulate(least[::-1])[::-1] / 4)
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -14,6 +14,7 @@ it is branched, is cut into blocks and every pair of blocks is compared, so no l
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,14 +121,16 @@ def _likely_links(reps: DataFrame, least: float) -> DataFrame:
         if large[-1].isEmpty():
             break
         walks = walks.join(large[-1], step == F.col(f"node{level}"), "left_semi")
-    placed, node = reps.select("rep", "sketch", trees.alias("path")), F.lit(None).cast("long")
+    left = reps.select("rep", "sketch", trees.alias("path"))
+    cells = []
     for level, above in enumerate(large):
-        placed = placed.join(above, F.col("path")[level] == F.col(f"node{level}"), "left")
-        node = F.coalesce(node, F.when(F.col(f"node{level}").isNull(), F.col("path")[level]))
-    cells = placed.where(node.isNotNull()).select("rep", "sketch", node.alias("cell"))
+        step = F.col("path")[level]
+        in_large = step == F.col(f"node{level}")
+        cells.append(left.join(above, in_large, "left_anti").select("rep", "sketch", step.alias("cell")))
+        left = left.join(above, in_large)
     if len(large) == LEVELS:
-        still = placed.where(node.isNull())
-        cells = cells.unionByName(_paired_cells(still, F.col(f"node{LEVELS - 1}"), F.col(f"rows{LEVELS - 1}"), F.lit(NODE_ROWS), ["rep", "sketch"]))
+        cells.append(_paired_cells(left, F.col(f"node{LEVELS - 1}"), F.col(f"rows{LEVELS - 1}"), F.lit(NODE_ROWS), ["rep", "sketch"]))
+    cells = reduce(DataFrame.unionByName, cells)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):

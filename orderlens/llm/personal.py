@@ -1,7 +1,7 @@
 """Replacement of personal data by keyed surrogates of the same type and format.
 
-Every e-mail address, IP address, phone, card and social security number, long hexadecimal secret
-and titled name gets a surrogate derived from a secret key, so the same entity reads the same
+Every e-mail address, IP address, phone, card and social security number, long hexadecimal secret,
+cloud access key and titled name gets a surrogate derived from a secret key, so the same entity reads the same
 everywhere, however it is punctuated. A surrogate that another entity has, or that is itself an
 entity of the corpus, is drawn again. Texts are known by their hashes, so copies are worked on once.
 """
@@ -24,6 +24,7 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    "access_key": r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
     "name": rf"(?<!\p{{L}})(?:{TITLES_MALE}|{TITLES_FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
@@ -65,7 +66,10 @@ def _drawn(kind: Column, known: Column, key: str, attempt: int) -> Column:
         drawn = F.substr(stream, place % 100 + 1, F.lit(1))
         return F.when(char.rlike("[a-z]"), letters(drawn)).when(char.rlike("[0-9]"), digits(drawn)).otherwise(char)
 
-    local = F.array_join(F.transform(F.split(F.substring_index(known, "@", 1), ""), alike), "")
+    def drawn_alike(text: Column) -> Column:
+        return F.array_join(F.transform(F.split(text, ""), alike), "")
+
+    local = drawn_alike(F.substring_index(known, "@", 1))
     email = F.concat(local, F.lit("@"), letters(F.substr(stream, F.lit(101), F.lit(8))), F.lit(".example.com"))
 
     def word(start: int, length: int) -> Column:
@@ -79,7 +83,9 @@ def _drawn(kind: Column, known: Column, key: str, attempt: int) -> Column:
     person = F.concat(F.substr(known, F.lit(1), F.lit(2)), given, F.when(known.rlike("^. .* "), F.concat(F.lit(" "), word(41, 3))).otherwise(""))
     return (
         F.when(kind.isin(DIGITS), number).when(kind == "ip", address).when(kind == "email", email)
-        .when(kind == "name", person).otherwise(F.substr(stream, F.lit(1), F.length(known)))
+        .when(kind == "name", person)
+        .when(kind == "access_key", F.concat(F.substr(known, F.lit(1), F.lit(4)), drawn_alike(F.substr(known, F.lit(5)))))
+        .otherwise(F.substr(stream, F.lit(1), F.length(known)))
     )
 
 

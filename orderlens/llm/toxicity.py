@@ -24,8 +24,8 @@ TOXIC_SAMPLE = 4000
 UNLABELLED_SAMPLE = 12000
 VOCABULARY = 256
 # A word counts if at least so many toxic texts hold it, and that number is so many standard
-# deviations above what its frequency in unlabelled text gives.
-LEAST_TEXTS, LEAST_LIFT = 4, 8.0
+# deviations above one more than its frequency in unlabelled text gives.
+LEAST_TEXTS, LEAST_LIFT = 4, 4.0
 
 
 class ToxicityModel(NamedTuple):
@@ -93,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     expected = (F.count_if(~F.col("toxic")) + 1) * sizes[True] / (sizes[False] + 1)
     found = F.count_if("toxic")
-    by_word = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(found.alias("texts"), ((found - expected) / F.sqrt(expected)).alias("lift"))
+    by_word = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(found.alias("texts"), ((found - expected) / F.sqrt(expected + 1)).alias("lift"))
     top = by_word.where((F.col("texts") >= LEAST_TEXTS) & (F.col("lift") >= LEAST_LIFT)).orderBy(F.desc("lift"), "word").limit(VOCABULARY)
     vocabulary = np.sort(np.array([row["word"] for row in top.collect()], np.int64).view(np.uint64))
     chosen = F.array_intersect("words", F.array(*[F.lit(int(w)) for w in vocabulary.view(np.int64)])) if len(vocabulary) else F.array().cast("array<long>")
@@ -143,7 +143,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for first, stop, text, hashes in _text_words(batch.column(1), vocabulary):
                 total = np.bincount(text, weights[np.searchsorted(vocabulary, hashes)], stop - first) + bias
-                score = 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+                with np.errstate(over="ignore"):
+                    score = 1 / (1 + np.exp(-total))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, stop - first), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                     names=["doc_id", "score", "predicted"],

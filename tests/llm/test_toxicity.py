@@ -13,7 +13,7 @@ def test_learns_from_toxic_and_unlabelled_rows(spark):
     docs = [(i, prose(i, 40) + (f" {bad[i // 20 % 4]} {bad[(i // 20 + 1) % 4]} {bad[(i // 20 + 2) % 4]}" if i % 20 == 0 else "")) for i in range(3000)]
     labels = [(i, int(i % 20 == 0)) for i in range(0, 3000, 3)] + [(None, 1), (1, None)]
     table = spark.createDataFrame([*docs, (None, None), (9000, "")], "doc_id long, text string")
-    model = toxicity.fit_toxicity(table.where("doc_id % 2 = 0"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    model = toxicity.fit_toxicity(table.where("doc_id % 7 <> 0"), spark.createDataFrame(labels, "doc_id long, toxic int"))
     for row in toxicity.toxicity_scores(table, model).collect():
         toxic = row.doc_id is not None and row.doc_id < 9000 and row.doc_id % 20 == 0
         assert row.predicted == int(toxic) == int(row.score >= 0.5), row

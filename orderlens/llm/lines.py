@@ -50,6 +50,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Dat
         if held is not None:
             yield repeated_lines(held, min_docs, first, True)
 
+    # Stored, as finding the ranges reads the rows one more time.
+    hashed = stored(hashed, "line_hashes")
     ranged = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(ranged.mapInArrow(stream, f"{_fields(hashed)}, open boolean"), "repeated_lines")
     unsettled = found.where("open")

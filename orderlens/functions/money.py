@@ -52,7 +52,7 @@ def round_ratio(
 
     ``num_scale`` and ``den_scale`` are the number of decimals the operands carry (2 for
     money, 0 for counts). Both operands become integers, and the rounded quotient is taken
-    with integral division, so the result never depends on the precision Spark picks for
+    from the dividend less its remainder, so the result never depends on the precision Spark picks for
     a decimal division. Null when either operand is null or ``den`` is zero.
     """
     n = _unscaled(_col(num), num_scale)
@@ -60,9 +60,10 @@ def round_ratio(
     # x = times * (n / 10^ns) / (d / 10^ds); R = round(x * 10^scale) = round(N / D)
     big_n = n * F.lit(times * 10 ** (den_scale + scale))
     big_d = d * F.lit(10**num_scale)
-    two_abs_d = F.abs(big_d) * F.lit(2)
-    quotient = F.call_function("div", F.abs(big_n) * F.lit(2) + F.abs(big_d), two_abs_d)
-    signed = F.signum(big_n) * F.signum(big_d) * quotient
+    y = F.abs(big_d) * F.lit(2)
+    x = F.abs(big_n) * F.lit(2) + F.abs(big_d)
+    quotient = ((x - x % y) / y).cast("decimal(38,0)")
+    signed = F.when((big_n < 0) != (big_d < 0), -quotient).otherwise(quotient)
     value = signed.cast("decimal(38,0)") / F.lit(10**scale)
     return F.when(d != 0, value.cast(f"decimal(38,{scale})"))
 

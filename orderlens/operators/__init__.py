@@ -1,2 +1,2 @@
-"""Generic distributed building blocks: skew-safe lookups, per-order and per-person grains,
+"""Generic distributed building blocks: lookups, per-order and per-person grains,
 running totals and cohort cells."""

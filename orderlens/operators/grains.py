@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import line_revenue, month_start, strict_line_value
-from orderlens.operators.skew import find_hot_keys, lookup_join
+from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
 
 PERSON = "customer_unique_id"
@@ -40,6 +40,28 @@ def person_order_counts(orders_with_people: DataFrame, by: tuple[str, ...] = ())
     )
 
 
+def person_revenue(m: Model, by: tuple[str, ...] = (), scope: tuple[str, ...] = ()) -> DataFrame:
+    """Line revenue per person and ``by`` values, with the person's ``n_orders`` per ``scope`` values.
+
+    ``scope`` is part of ``by``. Lines are summed per order, orders per person, so no order
+    is joined to its person's counts. A person's list of ``by`` values is bounded by the
+    calendar and the states. Orders without a person come together under a null person,
+    whose ``n_orders`` is null. ``n_lines`` counts the lines behind ``revenue``.
+    """
+    lines = m.items.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
+    cells = order_people(m).join(lines, "order_id", "left").groupBy(PERSON, *by)
+    cells = cells.agg(
+        F.sum("revenue").alias("revenue"), F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_orders")
+    )
+    rest = [c for c in by if c not in scope]
+    if rest:
+        per_scope = cells.groupBy(PERSON, *scope).agg(
+            F.sum("n_orders").alias("n_orders"), F.collect_list(F.struct(*rest, "revenue", "n_lines")).alias("parts")
+        )
+        cells = per_scope.select(PERSON, *scope, "n_orders", F.inline("parts"))
+    return cells.withColumn("n_orders", F.when(F.col(PERSON).isNotNull(), F.col("n_orders")))
+
+
 def order_repeat_flags(m: Model, scope: str = "lifetime") -> DataFrame:
     """Each order with ``n_orders`` of its person and ``is_repeat = n_orders > 1``.
 
@@ -52,8 +74,7 @@ def order_repeat_flags(m: Model, scope: str = "lifetime") -> DataFrame:
     if scope not in ("lifetime", "month"):
         raise ValueError(f"unknown repeat scope {scope!r}")
     counts = person_order_counts(op, by)
-    hot = find_hot_keys(counts, [PERSON, *by], count_col="n_orders", total=m.rows("shop_orders"), lazy=True)
-    flagged = lookup_join(op, counts, [PERSON, *by], "left", hot=hot, null_safe=True)
+    flagged = lookup_join(op, counts, [PERSON, *by], "left", null_safe=True)
     return flagged.withColumn("is_repeat", F.coalesce(F.col("n_orders") > 1, F.lit(False)))
 
 
@@ -88,28 +109,11 @@ def product_categories(m: Model, how: str = "left") -> DataFrame:
 def lines_with_categories(m: Model, lines: DataFrame | None = None, how: str = "left") -> DataFrame:
     """Order lines with their product's category names.
 
-    ``how='inner'`` keeps only lines whose product and category name both match. A few
-    best-selling products can hold a large share of all lines, so the products holding
-    more than a small share are joined through a broadcast of their own rows.
+    ``how='inner'`` keeps only lines whose product and category name both match.
     """
     scan = lines is None
     lines = m.items if scan else lines
-    return lookup_join(
-        lines, product_categories(m, how), "product_id", how, hot=hot_products(m), bypass_nulls=scan
-    )
-
-
-def hot_products(m: Model) -> DataFrame | None:
-    """Products holding a large share of all order lines, found once per model.
-
-    Frames derived from the lines (per order, per person) hold at most as many rows per
-    product as the lines do, so the best-sellers of the line table are the keys to split
-    in every product lookup.
-    """
-    key = ("hot_keys", "order_items", "product_id")
-    if key not in m.cache:
-        m.cache[key] = find_hot_keys(m.items, "product_id", total=m.rows("order_items"))
-    return m.cache[key]
+    return lookup_join(lines, product_categories(m, how), "product_id", how, bypass_nulls=scan)
 
 
 def lines_with_orders(m: Model, orders: DataFrame, how: str = "left") -> DataFrame:

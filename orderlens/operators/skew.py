@@ -1,10 +1,7 @@
-"""Lookups that stay balanced when one key holds a large share of the rows.
+"""Lookups of one row per key.
 
-A sort-merge join sends every row of a key to one task. When a single product, person or
-order carries a third of a table, that task does a third of the work. ``lookup_join``
-splits such keys off: their few dimension rows are broadcast (the key list is bounded by
-construction), and only the remaining keys are shuffled. Aggregations need no such care,
-because Spark combines each key on the map side before the shuffle.
+Adaptive execution splits the partitions of keys that hold a large share of the rows.
+Aggregations need no such care, because Spark combines each key before the shuffle.
 """
 
 from __future__ import annotations
@@ -14,62 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the rows...
-HOT_SHARE = 0.001
-# ...and more rows than one task handles comfortably on its own.
-HOT_MIN_ROWS = 1_000_000
-
-
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def find_hot_keys(
-    df: DataFrame,
-    keys: str | Sequence[str],
-    *,
-    count_col: str | None = None,
-    total: int | None = None,
-    share: float | None = None,
-    min_rows: int | None = None,
-    lazy: bool = False,
-) -> DataFrame | None:
-    """Return the keys of ``df`` holding more than ``max(share * total, min_rows)`` rows.
-
-    When ``count_col`` is given, ``df`` is already one row per key with its row count
-    (for example a per-person aggregate), and no extra aggregation is needed. ``total``
-    may be an upper bound of the row count. At most ``1 / share`` keys can pass the
-    threshold, so the result is small by construction and safe to broadcast. Returns
-    ``None`` when no key can be hot.
-
-    With ``lazy`` the keys are returned as an unevaluated frame instead of being
-    collected: when ``df`` is an aggregate the query computes anyway, the key list then
-    shares its shuffle instead of computing it in a separate job.
-    """
-    keys = _keys(keys)
-    share = HOT_SHARE if share is None else share
-    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
-    if total is None:
-        total = df.count() if count_col is None else (df.agg(F.sum(count_col)).first()[0] or 0)
-    threshold = max(int(total * share), int(min_rows))
-    if total <= threshold:
-        return None
-    if count_col is None:
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    else:
-        counts = df.select(*keys, F.col(count_col).alias("_rows"))
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    hot = counts.where(not_null & (F.col("_rows") > F.lit(threshold))).select(*keys)
-    if lazy:
-        return hot
-    rows = hot.collect()
-    if not rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, schema=hot.schema)
-
-
 def _join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return fact.join(dim, keys, how)
@@ -83,33 +28,17 @@ def _join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, null_safe:
     return fact.join(renamed, cond, how).drop(*[f"_dim_{k}" for k in keys])
 
 
-def _split_join(
-    fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot: DataFrame | None, null_safe: bool
-) -> DataFrame:
-    if hot is None:
-        return _join(fact, dim, keys, how, null_safe)
-    hot_keys = F.broadcast(hot)
-    hot_dim = F.broadcast(dim.join(hot_keys, keys, "left_semi"))
-    hot_part = _join(fact.join(hot_keys, keys, "left_semi"), hot_dim, keys, how, null_safe)
-    cold_part = _join(fact.join(hot_keys, keys, "left_anti"), dim, keys, how, null_safe)
-    return hot_part.unionByName(cold_part)
-
-
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
-    hot: DataFrame | None = None,
     null_safe: bool = False,
     bypass_nulls: bool = False,
 ) -> DataFrame:
     """Join ``fact`` to ``dim``, which holds at most one row per key.
 
-    Rows whose key is in ``hot`` (see ``find_hot_keys``) join a broadcast copy of the
-    matching dimension rows; the other rows take an ordinary shuffled join. Both halves
-    together return exactly the rows of the plain join. With ``null_safe`` a null key
-    matches a null key, as grouping does.
+    With ``null_safe`` a null key matches a null key, as grouping does.
 
     In a left join a null key matches nothing, yet a shuffle sends every such row to the
     same task. With ``bypass_nulls`` those rows skip the join and get null dimension
@@ -119,7 +48,7 @@ def lookup_join(
     """
     keys = _keys(keys)
     if how != "left" or null_safe or not bypass_nulls:
-        return _split_join(fact, dim, keys, how, hot, null_safe)
+        return _join(fact, dim, keys, how, null_safe)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
@@ -127,5 +56,5 @@ def lookup_join(
         *fact.columns,
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name not in keys],
     )
-    matched = _split_join(fact.where(~any_null), dim, keys, "left", hot, False)
+    matched = _join(fact.where(~any_null), dim, keys, "left", False)
     return matched.unionByName(unmatched)

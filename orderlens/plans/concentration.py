@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import RESULT_MONEY, round_ratio, strict_line_value
 from orderlens.operators.grains import PERSON, paid_people
 from orderlens.operators.running import descending_running_total
-from orderlens.operators.skew import find_hot_keys, lookup_join
+from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
 
 SHARE = Decimal("0.8")
@@ -53,16 +53,13 @@ def pareto_customer_list(m: Model, share: Decimal = SHARE) -> DataFrame:
     people = paid_people(m)
     running = descending_running_total(people, "revenue")
     qualifying = running.where(_within(F.col("running_total"), F.col("grand_total"), share)).select(
-        F.col("value").alias("revenue"), "rows", "running_total", "grand_total"
+        F.col("value").alias("revenue"), "running_total", "grand_total"
     )
-    # Many people can share one revenue value; such values are joined by broadcast.
-    hot = find_hot_keys(qualifying, "revenue", count_col="rows", total=m.rows("shop_orders"), lazy=True)
     listed = lookup_join(
         people.where(F.col("revenue").isNotNull()).select(PERSON, "revenue"),
-        qualifying.drop("rows"),
+        qualifying,
         "revenue",
         "inner",
-        hot=hot,
     )
     return listed.select(
         PERSON,

@@ -18,6 +18,7 @@ ITEM_TOTALS_TABLE = "order_item_totals"
 PAYMENT_TOTALS_TABLE = "order_payment_totals"
 BUCKETED_ITEMS_TABLE = "order_items_by_order"
 BUCKETED_PAYMENTS_TABLE = "order_payments_by_order"
+BUCKET_ROWS = 5_000_000
 
 
 def store_order_item_totals(m: Model, name: str = ITEM_TOTALS_TABLE) -> DataFrame:
@@ -31,8 +32,8 @@ def store_order_payment_totals(m: Model, name: str = PAYMENT_TOTALS_TABLE) -> Da
 
 
 def default_bucket_count(m: Model) -> int:
-    """One bucket per shuffle partition, so a bucketed side lines up with a shuffled one."""
-    return int(m.spark.conf.get("spark.sql.shuffle.partitions"))
+    """As many buckets as keep each near ``BUCKET_ROWS`` lines, at least eight."""
+    return max(8, -(-m.rows("order_items") // BUCKET_ROWS))
 
 
 def bucketed_order_tables(m: Model, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:

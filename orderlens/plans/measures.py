@@ -24,6 +24,7 @@ from orderlens.operators.grains import (
     order_people,
     order_repeat_flags,
     person_order_counts,
+    person_revenue,
 )
 from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
@@ -88,18 +89,15 @@ def repeat_rate_ratio(m: Model) -> DataFrame:
     )
 
 
+def _repeat_sum() -> F.Column:
+    """Revenue of people with more than one order, over rows of ``person_revenue``."""
+    return F.sum(F.when(F.col("n_orders") > 1, F.col("revenue")))
+
+
 def state_kpis(m: Model) -> DataFrame:
     """People, repeat people, line revenue and lifetime-repeat line revenue per state."""
-    flags = order_repeat_flags(m, "lifetime").where(F.col(PERSON).isNotNull())
-    lines = m.items.select("order_id", line_revenue().alias("line_revenue"))
-    revenue = (
-        lines.join(flags.select("order_id", STATE, "is_repeat"), "order_id", "inner")
-        .groupBy(STATE)
-        .agg(
-            F.sum("line_revenue").alias("total_revenue"),
-            F.sum(F.when(F.col("is_repeat"), F.col("line_revenue"))).alias("repeat_revenue"),
-        )
-    )
+    people = person_revenue(m, (STATE,)).where(F.col(PERSON).isNotNull() & (F.col("n_lines") > 0))
+    revenue = people.groupBy(STATE).agg(F.sum("revenue").alias("total_revenue"), _repeat_sum().alias("repeat_revenue"))
     out = _null_safe_join(state_people(m), revenue, STATE)
     return out.select(
         STATE,
@@ -113,11 +111,6 @@ def state_kpis(m: Model) -> DataFrame:
 # --------------------------------------------------------------------------- by month
 
 
-def _months(m: Model) -> DataFrame:
-    """Purchase months that occur among orders, the null month included."""
-    return m.orders.select(month_start("order_purchase_timestamp").alias(MONTH)).distinct()
-
-
 def month_line_stats(m: Model, scope: str = "month") -> DataFrame:
     """Per month occurring among orders: line revenue, repeat-person and one-order-person revenue.
 
@@ -125,19 +118,14 @@ def month_line_stats(m: Model, scope: str = "month") -> DataFrame:
     ``scope='lifetime'`` by all their orders. Lines whose order is missing have no month
     and are left out. Each sum is null when nothing qualifies.
     """
-    flags = order_repeat_flags(m, scope).select("order_id", MONTH, "n_orders", "is_repeat")
-    lines = m.items.select("order_id", line_revenue().alias("line_revenue"))
-    lr = F.col("line_revenue")
-    stats = (
-        lines.join(flags, "order_id", "inner")
-        .groupBy(MONTH)
-        .agg(
-            F.sum(lr).alias("total"),
-            F.sum(F.when(F.col("is_repeat"), lr)).alias("repeat"),
-            F.sum(F.when(F.col("n_orders") == 1, lr)).alias("single"),
-        )
+    if scope not in ("lifetime", "month"):
+        raise ValueError(f"unknown repeat scope {scope!r}")
+    people = person_revenue(m, (MONTH,), (MONTH,) if scope == "month" else ())
+    return people.groupBy(MONTH).agg(
+        F.sum("revenue").alias("total"),
+        _repeat_sum().alias("repeat"),
+        F.sum(F.when(F.col("n_orders") == 1, F.col("revenue"))).alias("single"),
     )
-    return _null_safe_join(_months(m), stats, MONTH)
 
 
 def total_item_revenue(m: Model) -> DataFrame:
@@ -208,17 +196,12 @@ def repeat_revenue_by_state_month(m: Model) -> DataFrame:
     Repeat status counts a person's orders of the month across all their records,
     whatever the state of each record.
     """
-    flags = (
-        order_repeat_flags(m, "month")
-        .where(F.col(PERSON).isNotNull())
-        .select("order_id", STATE, MONTH, "is_repeat")
+    people = person_revenue(m, (STATE, MONTH), (MONTH,)).where(
+        F.col(PERSON).isNotNull() & (F.col("n_lines") > 0)
     )
-    lr = F.col("line_revenue")
     return (
-        m.items.select("order_id", line_revenue().alias("line_revenue"))
-        .join(flags, "order_id", "inner")
-        .groupBy(STATE, MONTH)
-        .agg(F.sum(lr).alias("total"), F.sum(F.when(F.col("is_repeat"), lr)).alias("repeat"))
+        people.groupBy(STATE, MONTH)
+        .agg(F.sum("revenue").alias("total"), _repeat_sum().alias("repeat"))
         .select(
             STATE,
             MONTH,
@@ -235,32 +218,15 @@ def repeat_revenue_by_state_month(m: Model) -> DataFrame:
 def lifetime_totals(m: Model) -> DataFrame:
     """One row: people, repeat people, line revenue and lifetime-repeat line revenue.
 
-    Lines and people are stacked into one frame and summed by one aggregate.
+    Lines, people with orders and customers are stacked into one frame and summed by one aggregate.
     """
-    flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat")
-    lr = F.col("line_revenue")
-    lines = (
-        lookup_join(m.items.select("order_id", line_revenue().alias("line_revenue")), flags, "order_id", "left")
-        .select(
-            lr.alias("t"),
-            F.when(F.col("is_repeat"), lr).alias("r"),
-            F.lit(None).cast("long").alias("people"),
-            F.lit(None).cast("long").alias("repeaters"),
-        )
-    )
-    counts = person_order_counts(order_people(m))
-    people = (
-        m.customers.select(PERSON)
-        .distinct()
-        .join(counts, PERSON, "left")
-        .select(
-            F.lit(None).cast(lines.schema["t"].dataType).alias("t"),
-            F.lit(None).cast(lines.schema["r"].dataType).alias("r"),
-            F.lit(1).cast("long").alias("people"),
-            F.when(F.col("n_orders") > 1, F.lit(1)).cast("long").alias("repeaters"),
-        )
-    )
-    return lines.unionByName(people).agg(
+    none = {name: F.lit(None).cast(kind).alias(name) for name, kind in (("t", RESULT_MONEY), ("r", RESULT_MONEY), ("people", "long"), ("repeaters", "long"))}
+    lines = m.items.select(*(none | {"t": line_revenue().cast(RESULT_MONEY).alias("t")}).values())
+    repeat = person_revenue(m).where(F.col("n_orders") > 1)
+    repeat = repeat.select(*(none | {"r": F.col("revenue").cast(RESULT_MONEY).alias("r"), "repeaters": F.lit(1).cast("long").alias("repeaters")}).values())
+    people = m.customers.where(F.col(PERSON).isNotNull()).select(PERSON).distinct()
+    people = people.select(*(none | {"people": F.lit(1).cast("long").alias("people")}).values())
+    return lines.unionByName(repeat).unionByName(people).agg(
         F.sum("t").alias("total"),
         F.sum("r").alias("repeat"),
         F.coalesce(F.sum("people"), F.lit(0)).alias("people"),
@@ -273,8 +239,10 @@ def _one_time_revenue_col() -> F.Column:
 
 
 def avg_spend_repeat(m: Model) -> DataFrame:
-    """Lifetime-repeat line revenue per repeat person."""
-    return lifetime_totals(m).select(safe_fraction("repeat", "repeaters").alias("avg_spend_repeat"))
+    """Lifetime-repeat line revenue per repeat person; null when either is zero."""
+    return lifetime_totals(m).select(
+        F.when(F.col("repeat") != 0, safe_fraction("repeat", "repeaters")).alias("avg_spend_repeat")
+    )
 
 
 def avg_spend_one_time(m: Model) -> DataFrame:

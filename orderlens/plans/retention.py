@@ -19,7 +19,7 @@ from orderlens.operators.grains import (
     payment_order_totals,
     person_order_counts,
 )
-from orderlens.operators.skew import find_hot_keys, lookup_join
+from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
 
 REPEAT_TARGET = Decimal("0.05")
@@ -125,9 +125,7 @@ def repeat_gaps(m: Model) -> DataFrame:
     between the two purchase dates.
 
     Each person's first time and order count come from one aggregation with map-side
-    combining. The orders then meet that per-person row in a lookup join whose hot
-    people (a few accounts holding a large share of all orders) take a broadcast of
-    their own rows, and a second aggregation finds the next time after the first. No
+    combining. The orders then meet that per-person row in a lookup join, and a second aggregation finds the next time after the first. No
     step gathers a person's orders into one list or one window partition.
     """
     timed = (
@@ -140,8 +138,7 @@ def repeat_gaps(m: Model) -> DataFrame:
         .agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_orders"))
         .where(F.col("n_orders") > 1)
     )
-    hot = find_hot_keys(firsts, PERSON, count_col="n_orders", total=m.rows("shop_orders"), lazy=True)
-    joined = lookup_join(timed, firsts, PERSON, "inner", hot=hot)
+    joined = lookup_join(timed, firsts, PERSON, "inner")
     at_first = F.col("ts") == F.col("first_ts")
     seconds = joined.groupBy(PERSON).agg(
         F.min("first_ts").alias("first_purchase_ts"),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import RESULT_MONEY, line_revenue, month_start, safe_fraction
 from orderlens.operators.grains import PERSON, lines_with_categories
-from orderlens.operators.skew import find_hot_keys, lookup_join
+from orderlens.operators.skew import lookup_join
 from orderlens.sources.model import Model
 
 SIDES = {
@@ -101,15 +101,16 @@ def sliced_measures(
     if "order" in where:
         orders = orders.where(where["order"])
     records = customers.select("customer_id", PERSON, "customer_state")
-    placed = orders.join(records, "customer_id", "inner")
+    # Orders without a customer record count as orders, unless customers are filtered.
+    attrs = orders.join(records, "customer_id", "inner" if "customer" in where else "left")
 
     # People: customer side only.
     people = customers.groupBy(*cust_by).agg(F.count_distinct(PERSON).alias("people"))
 
     # Orders and repeat people: customer and order sides.
-    per_person = placed.groupBy(*cust_by, *order_by, PERSON).agg(F.count(F.lit(1)).alias("n"))
+    per_person = attrs.groupBy(*cust_by, *order_by, PERSON).agg(F.count(F.lit(1)).alias("n"))
     order_stats = per_person.groupBy(*cust_by, *order_by).agg(
-        F.sum("n").alias("total_orders"), F.count_if(F.col("n") > 1).alias("repeaters")
+        F.sum("n").alias("total_orders"), F.count_if((F.col("n") > 1) & F.col(PERSON).isNotNull()).alias("repeaters")
     )
 
     # Repeat classification: order side only, across all of a person's records.
@@ -122,15 +123,13 @@ def sliced_measures(
     owned = classify_orders.join(m.customers.select("customer_id", PERSON), "customer_id", "inner")
     counts = owned.groupBy(PERSON, *scope_by).agg(F.count(F.lit(1)).alias("class_n"))
     # A null month is a month of its own when a person's orders are counted.
-    hot = find_hot_keys(counts, [PERSON, *scope_by], count_col="class_n", total=m.rows("shop_orders"), lazy=True)
-    flags = lookup_join(owned, counts, [PERSON, *scope_by], "inner", hot=hot, null_safe=True).select(
+    flags = lookup_join(owned, counts, [PERSON, *scope_by], "inner", null_safe=True).select(
         "order_id", "class_n"
     )
 
     # Lines: every side. Without a customer or order filter, lines whose order or record is
     # missing stay in, under a null slice value, as the unsliced line total keeps them.
     filtered = "customer" in where or "order" in where
-    attrs = orders.join(records, "customer_id", "inner" if "customer" in where else "left")
     lines = m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")).join(
         attrs.select("order_id", "month_start", "order_status", "customer_state"),
         "order_id",
@@ -155,7 +154,7 @@ def sliced_measures(
     # records when those carry every slice column.
     base = lines.select(*by)
     if not prod_by:
-        base = base.unionByName(placed.select(*by))
+        base = base.unionByName(attrs.select(*by))
     if not prod_by and not order_by:
         base = base.unionByName(customers.select(*by))
     base = base.distinct()

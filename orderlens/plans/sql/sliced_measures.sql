@@ -1,7 +1,7 @@
 WITH o AS (SELECT order_id, customer_id, order_status, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m FROM shop_orders),
 rec AS (SELECT customer_id, customer_unique_id AS person, customer_state AS state FROM customers),
 placed AS (SELECT o.order_id, o.m, rec.person, rec.state FROM o JOIN rec ON o.customer_id = rec.customer_id),
-attrs AS (SELECT o.order_id, o.m, rec.state FROM o LEFT JOIN rec ON o.customer_id = rec.customer_id),
+attrs AS (SELECT o.order_id, o.m, rec.person, rec.state FROM o LEFT JOIN rec ON o.customer_id = rec.customer_id),
 cls AS (SELECT person, m, count(*) AS n FROM placed GROUP BY person, m),
 flags AS (SELECT placed.order_id, cls.n FROM placed JOIN cls ON placed.person = cls.person AND placed.m IS NOT DISTINCT FROM cls.m),
 lines AS (SELECT i.order_id, coalesce(i.price + i.freight_value, i.price, i.freight_value) AS lr, a.m, a.state
@@ -9,9 +9,9 @@ lines AS (SELECT i.order_id, coalesce(i.price + i.freight_value, i.price, i.frei
 ls AS (SELECT l.state, l.m, sum(lr) AS total, sum(CASE WHEN f.n > 1 THEN lr END) AS rep, sum(CASE WHEN f.n = 1 THEN lr END) AS single
        FROM lines l LEFT JOIN flags f ON l.order_id = f.order_id GROUP BY 1, 2),
 pp AS (SELECT customer_state AS state, count(DISTINCT customer_unique_id) AS people FROM customers GROUP BY 1),
-pc AS (SELECT state, m, person, count(*) AS n FROM placed GROUP BY 1, 2, 3),
-os AS (SELECT state, m, sum(n) AS total_orders, count_if(n > 1) AS repeaters FROM pc GROUP BY 1, 2),
-base AS (SELECT DISTINCT state, m FROM (SELECT state, m FROM lines UNION ALL SELECT state, m FROM placed)),
+pc AS (SELECT state, m, person, count(*) AS n FROM attrs GROUP BY 1, 2, 3),
+os AS (SELECT state, m, sum(n) AS total_orders, count_if(n > 1 AND person IS NOT NULL) AS repeaters FROM pc GROUP BY 1, 2),
+base AS (SELECT DISTINCT state, m FROM (SELECT state, m FROM lines UNION ALL SELECT state, m FROM attrs)),
 t AS (SELECT b.state, b.m, pp.people, CASE WHEN os.repeaters > 0 THEN os.repeaters END AS rp, os.total_orders, ls.total, ls.rep, ls.single
       FROM base b LEFT JOIN pp ON b.state IS NOT DISTINCT FROM pp.state
       LEFT JOIN os ON b.state IS NOT DISTINCT FROM os.state AND b.m IS NOT DISTINCT FROM os.m

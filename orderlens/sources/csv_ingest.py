@@ -21,12 +21,17 @@ _EXACT = T.DecimalType(38, 18)
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV with a declared all-text schema built from its own header."""
-    header = spark.read.option("header", True).csv(path).columns
+    """Read a headered CSV with a declared all-text schema built from its own header.
+
+    Quoted fields may hold line breaks and doubled quotes. A file is therefore read by one
+    task, so large exports should come as several files.
+    """
+    quoting = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+    header = spark.read.options(**quoting).csv(path).columns
     schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .options(**quoting)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -1,7 +1,6 @@
 """Tables this library stores: per-order snapshots, bucketed copies and result tables.
 
-Stored tables live under one shared folder: the folder the cluster names in
-``spark.checkpoint.dir``, or the SQL warehouse when that is unset. Every write goes to a
+Stored tables live under the shared folder that the cluster names in ``spark.checkpoint.dir``. Every write goes to a
 fresh sub-folder, so a run never overwrites or deletes what another run wrote; the table
 name in the session catalog points at the newest copy.
 """
@@ -22,21 +21,10 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: keep the cluster's folder, or name one in the store."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{storage_root(spark)}/{LIBRARY_FOLDER}/_checkpoints"
-    sc.setCheckpointDir(folder)
-    return folder
-
-
 def new_location(spark: SparkSession, name: str) -> str:
     """A folder no other write has used: ``<root>/orderlens/<name>/<time>-<random>``."""
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
@@ -52,11 +40,15 @@ def save_table(df: DataFrame, name: str, location: str | None = None) -> DataFra
 
 
 def save_bucketed_table(df: DataFrame, name: str, key: str, buckets: int, location: str | None = None) -> DataFrame:
-    """Store ``df`` bucketed and sorted by ``key`` so later aggregates and joins on it skip the shuffle."""
+    """Store ``df`` bucketed and sorted by ``key`` so later aggregates and joins on it skip the shuffle.
+
+    Each bucket is written by one task as one file.
+    """
     spark = df.sparkSession
     location = location or new_location(spark, name)
     (
-        df.write.format("parquet")
+        df.repartition(buckets, key)
+        .write.format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", location)

@@ -50,7 +50,7 @@ def cell_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame(rows, columns=["cohort_index", "month_number", "delta"])
 
 
-def cohort_retention_stream(spark: SparkSession, orders_dir: str, customers: DataFrame, out_root: str) -> DataFrame:
+def cohort_retention_stream(spark: SparkSession, orders_dir: str, customers: DataFrame, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream orders, attach each to its person, and keep the cohort cells in ``out_root/store`` current.
 
     The per-person state holds only the set of calendar months the person was active in,
@@ -60,7 +60,7 @@ def cohort_retention_stream(spark: SparkSession, orders_dir: str, customers: Dat
     people = customers.select("customer_id", "customer_unique_id")
     month = month_start("order_purchase_timestamp")
     active = (
-        read_stream(spark, orders_dir, SCHEMAS["shop_orders"])
+        read_stream(spark, orders_dir, SCHEMAS["shop_orders"], files_per_trigger)
         .join(people, "customer_id", "inner")
         .where(F.col("order_purchase_timestamp").isNotNull())
         .select(

@@ -12,13 +12,15 @@ from pyspark.sql.types import StructType
 from orderlens.sources.merge import BatchStore
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files landing in ``source_dir``, oldest first, ``files_per_trigger`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing in ``source_dir``, oldest first.
+
+    A micro-batch takes ``files_per_trigger`` files, or all that have landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:

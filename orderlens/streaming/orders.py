@@ -16,7 +16,7 @@ def _valid() -> F.Column:
     return F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull()
 
 
-def ingest_orders_stream(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def ingest_orders_stream(spark: SparkSession, source_dir: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream orders from ``source_dir`` into ``out_root/accepted``; invalid rows to ``out_root/quarantine``.
 
     A row is valid when it has an order id and a purchase time. Among valid rows the first
@@ -24,7 +24,7 @@ def ingest_orders_stream(spark: SparkSession, source_dir: str, out_root: str) ->
     a later micro-batch is dropped too. Both outputs use the file sink, whose log makes
     every micro-batch land exactly once across restarts.
     """
-    orders = read_stream(spark, source_dir, SCHEMAS["shop_orders"])
+    orders = read_stream(spark, source_dir, SCHEMAS["shop_orders"], files_per_trigger)
     accepted = orders.where(_valid()).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
     rejected = orders.where(~_valid()).select(*ORDER_COLUMNS)
     run_until_caught_up(
@@ -40,9 +40,9 @@ def ingest_orders_stream(spark: SparkSession, source_dir: str, out_root: str) ->
     return spark.read.parquet(f"{out_root}/accepted")
 
 
-def lifecycle_anomaly_stream(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def lifecycle_anomaly_stream(spark: SparkSession, source_dir: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream orders and append the ones with a lifecycle anomaly to ``out_root/flagged``."""
-    orders = read_stream(spark, source_dir, SCHEMAS["shop_orders"])
+    orders = read_stream(spark, source_dir, SCHEMAS["shop_orders"], files_per_trigger)
     carrier, approved = F.col("order_delivered_carrier_date"), F.col("order_approved_at")
     delivered = F.col("order_delivered_customer_date")
     flagged = orders.where(anomaly_flag()).select(

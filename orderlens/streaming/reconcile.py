@@ -24,14 +24,14 @@ def payments_stream_reconcile(spark: SparkSession, items_dir: str, payments_dir:
     table, so an order can enter and later leave the list.
     """
     money = "decimal(19,2)"
-    lines = read_stream(spark, items_dir, SCHEMAS["order_items"]).select(
+    lines = read_stream(spark, items_dir, SCHEMAS["order_items"], files_per_trigger).select(
         "order_id",
         strict_line_value().cast(money).alias("item_value"),
         F.lit(1).alias("item_rows"),
         F.lit(None).cast(money).alias("payment_value"),
         F.lit(0).alias("payment_rows"),
     )
-    pays = read_stream(spark, payments_dir, SCHEMAS["order_payments"]).select(
+    pays = read_stream(spark, payments_dir, SCHEMAS["order_payments"], files_per_trigger).select(
         "order_id",
         F.lit(None).cast(money).alias("item_value"),
         F.lit(0).alias("item_rows"),

@@ -20,7 +20,7 @@ REVENUE_DDL = "month_start date, revenue decimal(38,2)"
 COUNT_DDL = "month_start date, paid_orders bigint"
 
 
-def monthly_revenue_stream(spark: SparkSession, payments_dir: str, orders: DataFrame, out_root: str) -> DataFrame:
+def monthly_revenue_stream(spark: SparkSession, payments_dir: str, orders: DataFrame, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream payments, match them to ``orders`` and keep per-month revenue and paid orders current.
 
     Revenue is a streaming sum per month whose changed months replace their stored rows.
@@ -29,7 +29,7 @@ def monthly_revenue_stream(spark: SparkSession, payments_dir: str, orders: DataF
     its new orders to the month counts. Late payments for old months update those months.
     """
     months = orders.select("order_id", month_start("order_purchase_timestamp").alias("month_start"))
-    matched = read_stream(spark, payments_dir, SCHEMAS["order_payments"]).join(months, "order_id", "inner")
+    matched = read_stream(spark, payments_dir, SCHEMAS["order_payments"], files_per_trigger).join(months, "order_id", "inner")
 
     revenue_store = BatchStore(spark, f"{out_root}/revenue", {"revenue": spark.createDataFrame([], REVENUE_DDL)})
     per_month = matched.groupBy("month_start").agg(F.sum("payment_value").cast(RESULT_MONEY).alias("revenue"))

@@ -61,3 +61,22 @@ def test_ingest_types_and_rejects(spark):
     assert failed == [("price",), ("price",)]
     kept = spark.read.parquet(os.path.join(out, "shop_orders")).first()
     assert kept["order_status"] == "delivered "
+
+
+def test_quoted_line_breaks_and_quotes(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up reviews with a comment column that the table does not have.
+    reviews = _write(
+        folder,
+        "order_reviews.csv",
+        "review_id,comment,order_id,review_score,review_creation_date\n"
+        'r1,"said ""fine"", then\nsent it back",o1,2,2021-01-01 00:00:00\n'
+        'r2,"plain, with comma",o2,5,2021-01-02 00:00:00\n'
+        "r3,,o3,4,2021-01-03 00:00:00\n",
+    )
+    report = ingest_csv(spark, {"order_reviews": reviews}, os.path.join(folder, "loaded")).first()
+    assert (report["rows_loaded"], report["rows_rejected"]) == (3, 0)
+    rows = spark.read.parquet(os.path.join(folder, "loaded", "order_reviews")).orderBy("review_id").collect()
+    assert [(r["review_id"], r["order_id"], r["review_score"], r["review_creation_date"].day) for r in rows] == [
+        ("r1", "o1", 2, 1), ("r2", "o2", 5, 2), ("r3", "o3", 4, 3)
+    ]

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import cohorts, concentration, measures, quality, reconcile, retention, revenue, sliced
-from orderlens.sources.model import Model
+from orderlens.sources.model import Model, load_model
 from orderlens.sources.schemas import SCHEMAS
 
+from .conftest import data_dir
 from .golden import golden_model
 
 
@@ -164,3 +165,20 @@ def test_repeat_gaps_ties_and_missing_times(spark):
     ]
     curve = rows(retention.repeat_gap_curve(small), ["gap_days"])
     assert curve == [(0, 1, 1, D("33.33")), (1, 1, 2, D("66.67")), (4, 1, 3, D("100.00"))]
+
+
+def test_no_average_spend_without_repeat_revenue(spark):
+    # A made-up person with two orders whose lines cost nothing.
+    tables = {
+        "customers": [("c1", "u1", 1, "x", "SP")],
+        "shop_orders": [("o1", "c1", "delivered", *[None] * 5), ("o2", "c1", "delivered", *[None] * 5)],
+        "order_items": [("o1", "p1", D("0.00"), D("0.00"))],
+    }
+    frames = {name: spark.createDataFrame(tables.get(name, []), schema) for name, schema in SCHEMAS.items()}
+    assert one(measures.avg_spend_repeat(Model.from_frames(frames))) == (None,)
+
+
+def test_sliced_orders_match_orders_per_month(spark):
+    model = load_model(spark, data_dir("odd"))
+    sliced_orders = rows(sliced.sliced_measures(model, ["total_orders"], by=["month_start"]).where("total_orders is not null"), ["month_start"])
+    assert sliced_orders == rows(measures.total_orders(model), ["month_start"])

@@ -71,3 +71,15 @@ def test_scans_read_only_needed_columns(m):
     text = plan_text(reconcile.mismatch_over_tolerance(m))
     assert "ReadSchema: struct<order_id:string,payment_value:decimal(18,2)>" in text
     assert "product_id" not in text
+
+
+def test_each_bucket_is_one_file(m):
+    items, _ = layout.bucketed_order_tables(m)
+    assert len(items.inputFiles()) == layout.default_bucket_count(m) == 8
+
+
+@pytest.mark.parametrize("scope", ["month", "lifetime"])
+def test_repeat_revenue_joins_orders_once(m, scope):
+    # Customers and lines meet the orders; no order is joined to its person's counts.
+    text = plan_text(measures.month_line_stats(m, scope)).split("Initial Plan")[-1]
+    assert len(re.findall(r"\w+Join ", text)) == 2

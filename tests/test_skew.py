@@ -1,64 +1,16 @@
-"""Hot-key splitting returns exactly the rows of the plain join."""
+"""Lookups keep every row, whichever way null keys take."""
 
 from __future__ import annotations
 
-import pytest
-
-from orderlens import jobs
-from orderlens.operators import skew
-from orderlens.operators.skew import find_hot_keys, lookup_join
+from orderlens.operators.skew import lookup_join
 
 from .compare import spark_rows
-from .conftest import data_dir
-
-
-def _fact_dim(spark):
-    # One key holds most fact rows; some fact keys are null or match nothing.
-    fact = spark.createDataFrame(
-        [("hot", i) for i in range(60)] + [("a", 1), ("b", 2), (None, 3), (None, 4), ("zzz", 5)],
-        "k string, v int",
-    )
-    dim = spark.createDataFrame([("hot", "H"), ("a", "A"), ("b", "B"), (None, "N")], "k string, name string")
-    return fact, dim
-
-
-@pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("null_safe", [False, True])
-def test_split_join_equals_plain_join(spark, how, null_safe):
-    fact, dim = _fact_dim(spark)
-    hot = find_hot_keys(fact, "k", share=0.2, min_rows=0)
-    assert [r.k for r in hot.collect()] == ["hot"]
-    split = lookup_join(fact, dim, "k", how, hot=hot, null_safe=null_safe, bypass_nulls=True)
-    plain = lookup_join(fact, dim, "k", how, null_safe=null_safe)
-    assert spark_rows(split.select("k", "v", "name")) == spark_rows(plain.select("k", "v", "name"))
-
-
-def test_no_hot_key_below_threshold(spark):
-    fact, _ = _fact_dim(spark)
-    assert find_hot_keys(fact, "k", share=0.2, min_rows=1000) is None
-    assert find_hot_keys(fact, "k", share=0.99, min_rows=0) is None
-
-
-def test_hot_keys_from_aggregate(spark):
-    counts = spark.createDataFrame([("x", 90), ("y", 5), ("z", 5)], "k string, n long")
-    hot = find_hot_keys(counts, "k", count_col="n", share=0.5, min_rows=0)
-    assert [r.k for r in hot.collect()] == ["x"]
-
-
-@pytest.mark.parametrize("name", ["category_kpis", "order_line_facts", "state_kpis", "repeat_revenue", "category_repeat_rate"])
-def test_jobs_unchanged_when_hot_keys_split(spark, monkeypatch, name):
-    folder = data_dir("odd")
-    plain = spark_rows(getattr(jobs, name)(spark, folder))
-    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 0)
-    monkeypatch.setattr(skew, "HOT_SHARE", 0.01)
-    split_df = getattr(jobs, name)(spark, folder)
-    assert spark_rows(split_df) == plain
 
 
-def test_lazy_hot_keys_give_the_same_join(spark):
-    fact, dim = _fact_dim(spark)
-    counts = fact.groupBy("k").count()
-    hot = find_hot_keys(counts, "k", count_col="count", total=fact.count(), share=0.2, min_rows=0, lazy=True)
-    split = lookup_join(fact, counts, "k", "left", hot=hot)
-    plain = fact.join(counts, "k", "left")
-    assert spark_rows(split.select("k", "v", "count")) == spark_rows(plain.select("k", "v", "count"))
+def test_null_keys_may_skip_the_join(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), (None, 4), ("zzz", 5)], "k string, v int")
+    dim = spark.createDataFrame([("a", "A"), ("b", "B"), (None, "N")], "k string, name string")
+    plain = spark_rows(lookup_join(fact, dim, "k").select("k", "v", "name"))
+    assert spark_rows(lookup_join(fact, dim, "k", bypass_nulls=True).select("k", "v", "name")) == plain
+    matched = lookup_join(fact, dim, "k", null_safe=True).where("k is null").select("name").collect()
+    assert [r.name for r in matched] == ["N", "N"]

@@ -15,7 +15,7 @@ MISMATCH_DDL = (
 )
 
 
-def payments_stream_reconcile(spark: SparkSession, items_dir: str, payments_dir: str, out_root: str) -> DataFrame:
+def payments_stream_reconcile(spark: SparkSession, items_dir: str, payments_dir: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream lines and payments; keep ``out_root/store``'s mismatch table current.
 
     Both streams feed one aggregation by ``order_id`` whose state holds each order's

@@ -15,6 +15,7 @@ from orderlens.plans import (
     cohorts,
     concentration,
     facts,
+    growth,
     layout,
     measures,
     quality,
@@ -23,7 +24,9 @@ from orderlens.plans import (
     retention,
     revenue,
     sketches,
+    sliced,
 )
+from orderlens.sources import constrained
 from orderlens.sources.model import load_model, typed_model as _typed_model
 from orderlens.sources.storage import save_table
 
@@ -385,6 +388,39 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sliceable measures per customer state and purchase month."""
-    from orderlens.plans import sliced
-
     return sliced.sliced_measures(load_model(spark, data_dir), by=("customer_state", "month_start"))
+
+
+def sliced_measures_by_status_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard measures per order status and product category."""
+    return sliced.sliced_measures_by_status_category(load_model(spark, data_dir))
+
+
+def insights_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top repeat category and mean monthly repeat share per customer state."""
+    return measures.insights_by_state(load_model(spark, data_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running payment revenue per person of each cohort, to weigh against the cost of winning one."""
+    return growth.cohort_lifetime_value(load_model(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new, returning, growing, shrinking and lost people did to each month's revenue."""
+    return growth.monthly_revenue_bridge(load_model(spark, data_dir))
+
+
+def repeat_rate_by_first_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat rate by the punctuality and rating of people's first order."""
+    return growth.repeat_rate_by_first_experience(load_model(spark, data_dir))
+
+
+def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the one-time buyers that a retention campaign can address."""
+    return save_table(growth.campaign_targets(load_model(spark, data_dir)), "campaign_targets")
+
+
+def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows that satisfy the declared keys and set the others aside."""
+    return constrained.constrained_load(load_model(spark, data_dir))

@@ -155,8 +155,14 @@ def repeat_revenue(m: Model) -> DataFrame:
 
 
 def one_time_revenue(m: Model) -> DataFrame:
-    """Per month, line revenue minus repeat revenue, blanks counted as zero."""
-    s = month_line_stats(m, "month")
+    """Per month, line revenue minus repeat revenue, blanks counted as zero.
+
+    Lines whose order is missing belong to the null month.
+    """
+    strays = m.items.join(m.orders.select("order_id"), "order_id", "left_anti").select(line_revenue().alias("total"))
+    strays = strays.groupBy(F.lit(None).cast("date").alias(MONTH)).agg(F.sum("total").alias("total"))
+    s = month_line_stats(m, "month").select(MONTH, "total", "repeat").unionByName(strays, allowMissingColumns=True)
+    s = s.groupBy(MONTH).agg(F.sum("total").alias("total"), F.sum("repeat").alias("repeat"))
     diff = F.coalesce("total", F.lit(0)) - F.coalesce("repeat", F.lit(0))
     value = F.when(F.col("total").isNotNull() | F.col("repeat").isNotNull(), diff)
     return s.select(MONTH, value.cast(RESULT_MONEY).alias("one_time_revenue"))
@@ -317,12 +323,12 @@ def retention_kpis(m: Model, period: tuple | None = None) -> DataFrame:
 # --------------------------------------------------------------------------- by category
 
 
-def _category_lines(m: Model, repeat_only: bool = False) -> DataFrame:
-    """Line revenue per (product, order) with lifetime repeat status and category names.
+def _category_lines(m: Model, repeat_only: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Line revenue per (product, order) with lifetime repeat status, category names and the order's ``by`` columns.
 
     Lines are reduced to one row per product and order before the product lookup.
     """
-    flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat")
+    flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat", *by)
     lines = lookup_join(
         m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")),
         flags,
@@ -331,7 +337,7 @@ def _category_lines(m: Model, repeat_only: bool = False) -> DataFrame:
     )
     if repeat_only:
         lines = lines.where(F.col("is_repeat"))
-    per_product_order = lines.groupBy("product_id", "order_id", "is_repeat").agg(
+    per_product_order = lines.groupBy("product_id", "order_id", "is_repeat", *by).agg(
         F.sum("line_revenue").alias("line_revenue")
     )
     return lines_with_categories(m, per_product_order).withColumnRenamed(
@@ -353,12 +359,12 @@ def category_kpis(m: Model) -> DataFrame:
     )
 
 
-def category_repeat_revenue(m: Model) -> DataFrame:
-    """Per named category, line revenue from lifetime repeat people (categories with any)."""
+def category_repeat_revenue(m: Model, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per named category (and ``by`` values), line revenue from lifetime repeat people (categories with any)."""
     return (
-        _category_lines(m, repeat_only=True)
+        _category_lines(m, repeat_only=True, by=by)
         .where(F.col("category").isNotNull())
-        .groupBy("category")
+        .groupBy(*by, "category")
         .agg(F.sum("line_revenue").alias("repeat_revenue"))
         .where(F.col("repeat_revenue").isNotNull())
     )
@@ -377,13 +383,13 @@ def top_repeat_categories(m: Model, k: int = 10) -> DataFrame:
 LABEL_PREFIX = "Top Repeat Revenue Category: "
 
 
-def top_repeat_category_label(m: Model) -> DataFrame:
-    """A one-line insight naming the top repeat-revenue category and its whole-unit amount.
+def _top_category_labels(m: Model, by: tuple[str, ...] = ()) -> DataFrame:
+    """The insight ``label`` for each combination of ``by`` values.
 
     The greatest revenue wins, then the greatest name. The amount is rounded half away
     from zero before formatting, because number formatting alone rounds half to even.
     """
-    best = category_repeat_revenue(m).agg(
+    best = category_repeat_revenue(m, by).groupBy(*by).agg(
         F.max(F.struct("repeat_revenue", "category")).alias("best")
     )
     amount = F.format_number(F.round(F.col("best.repeat_revenue"), 0), 0)
@@ -394,7 +400,24 @@ def top_repeat_category_label(m: Model) -> DataFrame:
         amount,
         F.lit(")"),
     )
-    return best.select(label.alias("label"))
+    return best.select(*by, label.alias("label"))
+
+
+def top_repeat_category_label(m: Model) -> DataFrame:
+    """A one-line insight naming the top repeat-revenue category and its whole-unit amount."""
+    return _top_category_labels(m)
+
+
+def insights_by_state(m: Model) -> DataFrame:
+    """The top-category insight and the mean monthly repeat share, as filtered to each customer state.
+
+    People are classified by all their orders, in whatever state; only the lines are filtered.
+    """
+    shares = repeat_revenue_by_state_month(m).groupBy(STATE).agg(
+        F.avg("repeat_revenue_share").alias("avg_monthly_repeat_share")
+    )
+    states = _null_safe_join(m.customers.select(STATE).distinct(), shares, STATE)
+    return _null_safe_join(states, _top_category_labels(m, (STATE,)), STATE)
 
 
 def category_repeat_rate(m: Model) -> DataFrame:

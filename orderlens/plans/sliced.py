@@ -188,3 +188,24 @@ def sliced_measures(
     if missing:
         raise ValueError(f"unknown measures {missing}; choose from {list(columns)}")
     return table.select(*by, *[columns[name].alias(name) for name in measures])
+
+
+def sliced_measures_by_status_category(m: Model) -> DataFrame:
+    """The dashboard measures per order status and English category among the order lines."""
+    table = sliced_measures(m, by=("order_status", "category"))
+    return table.select(
+        "order_status",
+        "category",
+        "total_customers",
+        "repeat_customers",
+        "one_time_customers",
+        "repeat_rate",
+        "total_orders",
+        F.col("total_item_revenue").alias("total_revenue"),
+        "repeat_revenue",
+        "one_time_revenue",
+        F.col("repeat_revenue_ratio").alias("repeat_revenue_share"),
+        "new_customer_revenue",
+        "avg_spend_repeat",
+        "avg_spend_one_time",
+    )

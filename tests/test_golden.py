@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import cohorts, concentration, measures, quality, reconcile, retention, revenue, sliced
+from orderlens.plans import cohorts, concentration, growth, measures, quality, reconcile, retention, revenue, sliced
 from orderlens.sources.model import Model, load_model
 from orderlens.sources.schemas import SCHEMAS
 
@@ -182,3 +182,32 @@ def test_sliced_orders_match_orders_per_month(spark):
     model = load_model(spark, data_dir("odd"))
     sliced_orders = rows(sliced.sliced_measures(model, ["total_orders"], by=["month_start"]).where("total_orders is not null"), ["month_start"])
     assert sliced_orders == rows(measures.total_orders(model), ["month_start"])
+
+
+def test_monthly_revenue_bridge(m):
+    # January has no buyers, so February compares with December.
+    assert rows(growth.monthly_revenue_bridge(m), ["purchase_month"]) == [
+        (dt.date(2017, 11, 1), D(0), D(300), D(0), D(0), D(0), D(0), D(300)),
+        (dt.date(2017, 12, 1), D(300), D(300), D(0), D(0), D(0), D(300), D(300)),
+        (dt.date(2018, 2, 1), D(300), D(0), D(100), D(0), D(0), D(300), D(100)),
+        (dt.date(2018, 3, 1), D(100), D(150), D(0), D(0), D(0), D(100), D(150)),
+    ]
+
+
+def test_cohort_lifetime_value(m):
+    assert rows(growth.cohort_lifetime_value(m), ["cohort_month", "month_number"]) == [
+        (dt.date(2017, 11, 1), 0, 1, D(300), D(300), D(300)),
+        (dt.date(2017, 11, 1), 3, 1, D(100), D(400), D(400)),
+        (dt.date(2017, 12, 1), 0, 2, D(300), D(300), D(150)),
+        (dt.date(2017, 12, 1), 2, 2, D(0), D(300), D(150)),
+        (dt.date(2018, 3, 1), 0, 2, D(150), D(150), D(75)),
+    ]
+
+
+def test_campaign_targets(m):
+    # Of the buyers of garden tools, u1 and u2 came back and u4 did not.
+    assert rows(growth.campaign_targets(m), ["customer_unique_id"]) == [
+        ("u3", "MG", D("0.00"), None, None),
+        ("u4", "MG", D("0.00"), "garden_tools", D("66.67")),
+        ("u5", "SP", D("33.33"), None, None),
+    ]

@@ -54,7 +54,7 @@ def test_repeat_plus_one_time_is_total(m):
     key = F.coalesce("month_start", F.lit(dt.date(1900, 1, 1))).alias("k")
     repeat = measures.repeat_revenue(m).select(key, "repeat_revenue")
     one_time = measures.one_time_revenue(m).select(key, "one_time_revenue")
-    total_by_month = measures.month_line_stats(m, "month").select(key, "total")
+    total_by_month = measures.total_item_revenue(m).select(key, F.col("total_revenue").alias("total"))
     joined = total_by_month.join(repeat, "k", "full_outer").join(one_time, "k", "full_outer")
     bad = joined.where(
         F.coalesce("total", F.lit(0)) != F.coalesce("repeat_revenue", F.lit(0)) + F.coalesce("one_time_revenue", F.lit(0))

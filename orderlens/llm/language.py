@@ -3,7 +3,7 @@
 A text is the vector of its letter trigrams, weighted by TF-IDF and scaled to length one. Each
 language has several centroids, found by clustering texts known to be in it, so that it may hold
 different kinds of text. A text gets the language of the centroid with the highest cosine, and is
-rejected if even that one is much further off than any text of that length in the training sample.
+rejected if even that one is further off than nearly all texts of that length in that language.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +23,15 @@ GRAMS = 4096
 CENTROIDS = 4
 # Texts per language that centroids are fitted on; trigram frequencies come from all texts.
 SAMPLE = 800
-LENGTH_CLASSES = 12
+# A text in an unknown language comes no nearer as it grows, so from 128 trigrams on one cutoff holds.
+LENGTH_CLASSES = 8
+# The share of known texts of a length that may be further off than the cutoff.
+REJECTED_SHARE = 0.01
 UNDETERMINED = "und"
 
 
 class LanguageModel(NamedTuple):
-    """Trigram weights, centroids with their languages, and the least cosine by text length."""
+    """Trigram weights, centroids with their languages, and each centroid's least cosine by text length."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -85,6 +89,33 @@ def cluster(vectors: np.ndarray, most: int = CENTROIDS, rounds: int = 10) -> np.
     return centres
 
 
+def least_cosines(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The cosine by text length that nearly all texts of one language reach with centroids they had no part in.
+
+    The beginnings of each half of the texts are compared with centroids of the other half. A length
+    that less than half of the texts have takes the next shorter one's cosine. Few texts show little of
+    how far off others may be, so the fewer they are, the lower the result; up to four give only zeros.
+    """
+    halves = [texts.take(pa.array(np.arange(k, len(texts), 2))) for k in range(2)]
+    found: list[list[np.ndarray]] = [[] for _ in range(LENGTH_CLASSES)]
+    for half, other in (halves, halves[::-1]):
+        if not len(half) or not len(other):
+            continue
+        centres = cluster(unit_vectors(_all_counts(other), weights))
+        for k in range(LENGTH_CLASSES):
+            # Between the least length of this class and that of the next.
+            counts = _all_counts(pc.utf8_slice_codeunits(half, 0, 3 << k >> 1))
+            nearest, length = (unit_vectors(counts, weights) @ centres.T).max(axis=1), _length_class(counts)
+            for c in np.unique(length):
+                found[c].append(nearest[length == c])
+    least = [np.quantile(np.concatenate(x), REJECTED_SHARE) if x and 2 * sum(map(len, x)) >= len(texts) else 0 for x in found]
+    return np.maximum.accumulate(least) * max(0, 1 - 2 / max(len(texts), 1) ** 0.5)
+
+
+def _all_counts(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([gram_counts(block) for block in text_blocks(texts, block_texts=256)])
+
+
 def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit centroids on texts whose language is known (columns text and lang; others are ignored).
 
@@ -115,20 +146,22 @@ def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     def fit(texts: pa.Table) -> pa.Table:
         column = texts.column("text").combine_chunks()
         column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-        counts = np.concatenate([gram_counts(block) for block in text_blocks(column, block_texts=256)])
-        vectors = unit_vectors(counts, weights)
-        vectors, length = vectors[counts.any(axis=1)], _length_class(counts)[counts.any(axis=1)]
+        counts = _all_counts(column)
+        column = column.filter(pa.array(counts.any(axis=1)))
+        vectors = unit_vectors(counts[counts.any(axis=1)], weights)
         centres = cluster(vectors) if len(vectors) else np.zeros((0, GRAMS), np.float32)
-        nearest = (vectors @ centres.T).max(axis=1, initial=0)
-        floors = [float(nearest[length == k].min(initial=1)) for k in range(LENGTH_CLASSES)]
+        floors = least_cosines(column, weights).tolist()
         return pa.table({"lang": [texts.column("lang")[0].as_py()] * len(centres), "centre": [c.tolist() for c in centres], "floors": [floors] * len(centres)}, schema=shape)
 
     shape = pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("floors", pa.list_(pa.float64()))])
     fitted = sorted(chosen.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, floors array<double>").collect())
     centroids = np.array([row["centre"] for row in fitted], np.float32).reshape(-1, GRAMS)
-    # A quarter of the least cosine seen, and never more for short texts than for longer ones.
-    least = np.array([row["floors"] for row in fitted]).reshape(-1, LENGTH_CLASSES).min(axis=0, initial=1)
-    return LanguageModel(weights, centroids, [row["lang"] for row in fitted], np.minimum.accumulate(least[::-1])[::-1] / 4)
+    floors = np.array([row["floors"] for row in fitted]).reshape(-1, LENGTH_CLASSES)
+    # A language with too few texts for cutoffs of its own takes the lowest of the others.
+    own = floors.any(axis=1)
+    if own.any():
+        floors[~own] = floors[own].min(axis=0)
+    return LanguageModel(weights, centroids, [row["lang"] for row in fitted], floors)
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,13 +175,14 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, centroids, languages, floors = shared.value
         names = np.array([*languages, UNDETERMINED], object)
+        floors = np.vstack([floors, np.full((1, LENGTH_CLASSES), np.inf)])
         for batch in batches:
             for block in text_blocks(batch.column(batch.schema.get_field_index("text")), block_texts=256):
                 counts = gram_counts(block)
                 cosine = np.hstack([unit_vectors(counts, weights) @ centroids.T, np.zeros((len(counts), 1), np.float32)])
                 best = np.where(counts.any(axis=1), cosine[:, : max(1, len(languages))].argmax(axis=1), len(languages))
                 score = np.clip(cosine[np.arange(len(best)), best], 0, 1).astype(float)
-                rejected = (best == len(languages)) | (score < floors[_length_class(counts)])
+                rejected = score < floors[best, _length_class(counts)]
                 rows = batch.slice(block.first, block.stop - block.first)
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)],

@@ -177,10 +177,13 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*languages, UNDETERMINED], object)
         floors = np.vstack([floors, np.full((1, LENGTH_CLASSES), np.inf)])
         for batch in batches:
-            for block in text_blocks(batch.column(batch.schema.get_field_index("text")), block_texts=256):
+            texts = batch.column(batch.schema.get_field_index("text"))
+            # Trigrams take every character beyond ASCII for a letter, also dashes, currency signs and emoji.
+            lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+            for block in text_blocks(texts, block_texts=256):
                 counts = gram_counts(block)
                 cosine = np.hstack([unit_vectors(counts, weights) @ centroids.T, np.zeros((len(counts), 1), np.float32)])
-                best = np.where(counts.any(axis=1), cosine[:, : max(1, len(languages))].argmax(axis=1), len(languages))
+                best = np.where(lettered[block.first : block.stop], cosine[:, : max(1, len(languages))].argmax(axis=1), len(languages))
                 score = np.clip(cosine[np.arange(len(best)), best], 0, 1).astype(float)
                 rejected = score < floors[best, _length_class(counts)]
                 rows = batch.slice(block.first, block.stop - block.first)

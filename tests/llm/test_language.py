@@ -22,6 +22,7 @@ def test_unseen_texts_get_their_language(spark):
     model = language.fit_languages(spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string"))
     unseen = [(prose(1000 + i, 8, s), name, 0.5) for name, s in SYLLABLES.items() for i in range(40)]
     odd = [(None, "null", 0.5), ("", "empty", 0.5), ("12 % 34\n", "digits", 0.5)]
+    odd += [(text, "signs", 0.5) for text in ("€ 100 – 200", "…", "★★★★☆", "😀 👍🏽", "«12»", "٣٤")]
     got = language.identified(spark.createDataFrame([*unseen, *odd], "text string, real string, weight double"), model)
     assert got.columns == ["text", "real", "weight", "lang_pred", "score", "rejected"]
     rows = got.collect()

@@ -116,11 +116,18 @@ def _all_counts(texts: pa.Array) -> np.ndarray:
     return np.concatenate([gram_counts(block) for block in text_blocks(texts, block_texts=256)])
 
 
+def sampled(known: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` different texts of each language (lang, text), chosen by hash; copies count once."""
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    share = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) * F.col("texts") < F.lit(sample * 1_000_000)
+    return known.join(F.broadcast(sizes), "lang").where(share).select("lang", "text").distinct()
+
+
 def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit centroids on texts whose language is known (columns text and lang; others are ignored).
 
     Rows with a null in either are left out. Document frequencies count all texts. Centroids are
-    fitted on about ``sample`` texts a language, chosen by a hash of the text.
+    fitted on about ``sample`` different texts a language.
     """
     known = known.where("text is not null and lang is not null").select("lang", "text")
 
@@ -139,10 +146,6 @@ def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         found[row["gram"]] = row["texts"]
     weights = np.log1p(found[-1] / (1 + found[:-1])).astype(np.float32)
 
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    share = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) * F.col("rows") < F.lit(sample * 1_000_000)
-    chosen = known.join(F.broadcast(sizes), "lang").where(share).select("lang", "text")
-
     def fit(texts: pa.Table) -> pa.Table:
         column = texts.column("text").combine_chunks()
         column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
@@ -154,7 +157,7 @@ def fit_languages(known: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         return pa.table({"lang": [texts.column("lang")[0].as_py()] * len(centres), "centre": [c.tolist() for c in centres], "floors": [floors] * len(centres)}, schema=shape)
 
     shape = pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("floors", pa.list_(pa.float64()))])
-    fitted = sorted(chosen.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, floors array<double>").collect())
+    fitted = sorted(sampled(known, sample).groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, floors array<double>").collect())
     centroids = np.array([row["centre"] for row in fitted], np.float32).reshape(-1, GRAMS)
     floors = np.array([row["floors"] for row in fitted]).reshape(-1, LENGTH_CLASSES)
     # A language with too few texts for cutoffs of its own takes the lowest of the others.

@@ -57,3 +57,11 @@ def test_cutoffs_of_languages_known_from_few_texts(spark):
     longer = [(prose(1000 + i, 300, s), name) for name, s in SYLLABLES.items() for i in range(10)]
     got = language.identified(spark.createDataFrame(longer, "text string, real string"), model)
     assert got.where("rejected or lang_pred <> real").count() == 0
+
+
+def test_copies_are_sampled_once(spark):
+    rows = [(prose(i % 3000 if i < 3000 else i % 5, 8), "aa") for i in range(12000)]
+    got = [row.text for row in language.sampled(spark.createDataFrame(rows, "text string, lang string"), 300).collect()]
+    assert len(got) == len(set(got)) and 200 < len(got) < 400
+    # Many copies take no other text's place.
+    assert language.sampled(spark.createDataFrame(rows, "text string, lang string"), 4000).count() == 3000

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from .blocks import segment_hashes, text_blocks, within
 
@@ -47,6 +46,9 @@ def load_pieces(path: str) -> Pieces:
     A merge vocabulary has ranks instead of log probabilities. They become scores by Zipf's law,
     minus the logarithm of the rank, so that few frequent pieces still beat many.
     """
+    # Only reading a model needs the package, so it is imported here.
+    from sentencepiece import SentencePieceProcessor
+
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     usable = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]

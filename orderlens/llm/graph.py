@@ -14,7 +14,7 @@ import numpy as np
 NEIGHBOURS = 16
 BUILD_BEAM = 32
 # Vectors of the top layer, which is searched whole.
-TOP = 64
+TOP = 1024
 
 
 class Graph(NamedTuple):
@@ -37,7 +37,7 @@ def build(vectors: np.ndarray) -> Graph:
         while done < size:
             # The first batch, compared whole, holds all members of the layer above. Later ones are
             # larger and larger, so each meets a graph that already spans the data.
-            stop = min(size, done + done // 2) if done else min(size, max([4 * TOP, *graph.sizes]))
+            stop = min(size, done + done // 2) if done else min(size, max([TOP, *graph.sizes]))
             new = np.arange(done, stop)
             if done:
                 partial = Graph(vectors, [*graph.sizes, done], [*graph.links, links[:done]])
@@ -48,7 +48,8 @@ def build(vectors: np.ndarray) -> Graph:
                 found = np.argsort(-near, axis=1)[:, :BUILD_BEAM]
                 near = np.take_along_axis(near, found, axis=1)
                 found = np.where(np.isfinite(near), found, -1)
-            links[new, :NEIGHBOURS] = _spread(vectors, found, near, NEIGHBOURS)
+            for part in np.array_split(np.arange(len(new)), len(new) // 2048 + 1):
+                links[new[part], :NEIGHBOURS] = _spread(vectors, found[part], near[part], NEIGHBOURS)
             _link_back(vectors, links, new)
             done = stop
         graph.sizes.append(size)
@@ -57,7 +58,10 @@ def build(vectors: np.ndarray) -> Graph:
 
 
 def _spread(vectors: np.ndarray, found: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
-    """Choose neighbours that are nearer to the vector than to each other, best first, so that tight groups stay connected to the rest."""
+    """Choose neighbours that are nearer to the vector than to each other, so that tight groups stay connected to the rest.
+
+    Places left over go to the nearest others, without which some vectors could not be reached.
+    """
     order = np.argsort(-near, axis=1, kind="stable")
     found, near = np.take_along_axis(found, order, axis=1), np.take_along_axis(near, order, axis=1)
     own = vectors[found]
@@ -67,7 +71,7 @@ def _spread(vectors: np.ndarray, found: np.ndarray, near: np.ndarray, most: int)
         closest = np.where(chosen, between[:, k], -np.inf).max(axis=1)
         chosen[:, k] = (found[:, k] >= 0) & (near[:, k] > closest) & (chosen.sum(axis=1) < most)
     first = np.argsort(~chosen, axis=1, kind="stable")[:, :most]
-    out = np.where(np.take_along_axis(chosen, first, axis=1), np.take_along_axis(found, first, axis=1), -1)
+    out = np.take_along_axis(found, first, axis=1)
     return np.pad(out, ((0, 0), (0, most - out.shape[1])), constant_values=-1)
 
 
@@ -99,8 +103,10 @@ def search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np
 
 def _search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     near = queries @ graph.vectors[: graph.sizes[0]].T
-    found = np.argsort(-near, axis=1)[:, :beam]
+    found = np.argpartition(-near, min(beam, near.shape[1]) - 1, axis=1)[:, :beam]
     near = np.take_along_axis(near, found, axis=1)
+    order = np.argsort(-near, axis=1)
+    found, near = np.take_along_axis(found, order, axis=1), np.take_along_axis(near, order, axis=1)
     for layer, links in enumerate(graph.links[1:], 1):
         width = beam if layer == len(graph.links) - 1 else 4
         found, near = _walk(graph.vectors, links, queries, found[:, :width], near[:, :width], width)
@@ -111,6 +117,8 @@ def _walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, found: np
     pad = ((0, 0), (0, beam - found.shape[1]))
     ids, sims = np.pad(found, pad, constant_values=-1).astype(np.int32), np.pad(near, pad, constant_values=-np.inf).astype(np.float32)
     seen = ids < 0
+    visited = np.zeros((len(queries), len(links)), bool)
+    np.put_along_axis(visited, found, True, axis=1)
     active = np.arange(len(queries))
     while True:
         ahead = np.where(seen[active], -np.inf, sims[active])
@@ -126,9 +134,11 @@ def _walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, found: np
         nexts = np.where(open_[:, :, None], nexts, -1).reshape(len(active), -1)
         nexts = np.sort(nexts, axis=1)
         nexts[:, 1:][nexts[:, 1:] == nexts[:, :-1]] = -1
-        values = np.matmul(vectors[nexts], queries[active][:, :, None])[:, :, 0]
-        values[(nexts < 0) | (values <= sims[active].min(axis=1)[:, None])] = -np.inf
-        values[(nexts[:, :, None] == ids[active][:, None, :]).any(axis=2)] = -np.inf
+        row, column = np.nonzero((nexts >= 0) & ~visited[active[:, None], nexts])
+        new = nexts[row, column]
+        visited[active[row], new] = True
+        values = np.full(nexts.shape, -np.inf, np.float32)
+        values[row, column] = np.einsum("ij,ij->i", vectors[new], queries[active[row]])
         all_ids, all_sims = np.hstack([ids[active], nexts]), np.hstack([sims[active], values])
         order = np.argsort(-all_sims, axis=1, kind="stable")[:, :beam]
         ids[active] = np.take_along_axis(all_ids, order, axis=1)

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by cosine, found with one small-world graph per shard.
 
 Equal vectors are folded into one first. Every distinct vector is then looked up in every shard's
-graph. Before a block of queries is answered, the search is audited: vectors at exactly the
-wanted cosine from members of the shard must lead back to them. The beam widens until they do, or
-until the whole shard is compared. A query whose beam holds nothing but links goes on to the whole
+graph. Each graph is audited when it is built: vectors at exactly the wanted cosine from its
+members must lead back to them. The beam widens until they do, or until the whole shard is
+compared, and is stored with the graph. A query whose beam holds nothing but links goes on to the whole
 shard too, so large groups lose no links. Each link is checked in double precision.
 """
 
@@ -22,8 +22,8 @@ from .steps import stored
 
 LEAST_SHARDS = 8
 SHARD_ROWS = 16384
-QUERY_ROWS = 8192
-BEAMS = (12, 48, 192)
+QUERY_ROWS = 32768
+BEAMS = (8, 12, 16, 24, 32, 48, 96, 192)
 AUDIT_QUERIES = 256
 AUDIT_RECALL = 0.995
 
@@ -74,14 +74,15 @@ def _linked(classes: DataFrame, least: float) -> DataFrame:
         return pa.table(
             {
                 "dims": rows["dims"][:1], "shard": rows["shard"][:1], "rep": [rows["rep"].to_numpy()[order].tobytes()],
-                "copies": [rows["copies"].to_numpy()[order].tobytes()], "raw": [raw.tobytes()], "sizes": [graph.sizes], "links": [[x.tobytes() for x in graph.links]],
+                "copies": [rows["copies"].to_numpy()[order].tobytes()], "raw": [raw.tobytes()], "beam": [audited_beam(graph, least)],
+                "sizes": [graph.sizes], "links": [[x.tobytes() for x in graph.links]],
             },
             schema=shape,
         )
 
-    shape = pa.schema([("dims", pa.int32()), ("shard", pa.int32()), *((n, pa.binary()) for n in ("rep", "copies", "raw")), ("sizes", pa.list_(pa.int32())), ("links", pa.list_(pa.binary()))])
+    shape = pa.schema([("dims", pa.int32()), ("shard", pa.int32()), *((n, pa.binary()) for n in ("rep", "copies", "raw")), ("beam", pa.int32()), ("sizes", pa.list_(pa.int32())), ("links", pa.list_(pa.binary()))])
     graphs = stored(
-        member.groupBy("dims", "shard").applyInArrow(index, "dims int, shard int, rep binary, copies binary, raw binary, sizes array<int>, links array<binary>"), "vector_graphs"
+        member.groupBy("dims", "shard").applyInArrow(index, "dims int, shard int, rep binary, copies binary, raw binary, beam int, sizes array<int>, links array<binary>"), "vector_graphs"
     )
 
     def answer(graph: pa.Table, queries: pa.Table) -> pa.Table:
@@ -95,7 +96,7 @@ def _linked(classes: DataFrame, least: float) -> DataFrame:
             ids, copies = np.frombuffer(own["rep"], np.int64), np.frombuffer(own["copies"], np.int64)
             asked, rep = _unit(_matrix(queries)), queries["rep"].to_numpy()
             total, a, b = np.zeros(len(rep), np.int64), [rep[:0]], [rep[:0]]
-            for query, hit in linked_pairs(members, unit, asked, least):
+            for query, hit in linked_pairs(members, own["beam"], unit, asked, least):
                 other = rep[query] != ids[hit]
                 query, hit = query[other], hit[other]
                 total += np.bincount(query, copies[hit], len(rep)).astype(np.int64)
@@ -116,10 +117,14 @@ def _linked(classes: DataFrame, least: float) -> DataFrame:
     return indexed.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(answer, "a long, b long, n_links long")
 
 
-def linked_pairs(graph: Graph, unit: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (query, member) with a cosine of at least ``least``; the graph is searched with the narrowest beam that passes the audit."""
+def audited_beam(graph: Graph, least: float) -> int:
+    """The narrowest beam that finds enough members from ``least`` away; 0 if none much shorter than the shard does."""
+    return next((beam for beam in BEAMS if 4 * beam < len(graph.vectors) and _recall(graph, least, beam) >= AUDIT_RECALL), 0)
+
+
+def linked_pairs(graph: Graph, beam: int, unit: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, member) with a cosine of at least ``least``, by a search of this beam (0: by comparing all)."""
     approximate = np.float32(least - 1e-5)
-    beam = next((b for b in BEAMS if 4 * b < len(unit) and _recall(graph, least, b) >= AUDIT_RECALL), None)
     rest = np.arange(len(queries))
     if beam:
         found, near = search(graph, queries.astype(np.float32), beam)

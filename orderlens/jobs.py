@@ -16,8 +16,10 @@ from orderlens.plans import (
     concentration,
     facts,
     growth,
+    insights,
     layout,
     measures,
+    outlook,
     quality,
     reconcile,
     reports,
@@ -424,3 +426,28 @@ def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that satisfy the declared keys and set the others aside."""
     return constrained.constrained_load(load_model(spark, data_dir))
+
+
+def insight_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's two insight cards under every choice of year, state and category."""
+    return insights.insight_cards(load_model(spark, data_dir))
+
+
+def revenue_without_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the next twelve months if no new customer came, next to that of the last twelve."""
+    return outlook.revenue_without_acquisition(load_model(spark, data_dir))
+
+
+def next_purchase_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of people's second order by category of their first, to choose what to offer next."""
+    return outlook.next_purchase_categories(load_model(spark, data_dir))
+
+
+def headline_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures with and without orders that have impossible times or unbalanced payments."""
+    return outlook.headline_distortion(load_model(spark, data_dir))
+
+
+def return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's chance to order again, so that a retention campaign can start with the likeliest."""
+    return outlook.return_scores(load_model(spark, data_dir))

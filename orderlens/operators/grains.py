@@ -8,6 +8,8 @@ are unique keys, so counting an order's rows counts distinct orders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,44 +42,63 @@ def person_order_counts(orders_with_people: DataFrame, by: tuple[str, ...] = ())
     )
 
 
-def person_revenue(m: Model, by: tuple[str, ...] = (), scope: tuple[str, ...] = ()) -> DataFrame:
-    """Line revenue per person and ``by`` values, with the person's ``n_orders`` per ``scope`` values.
+def category_lines(m: Model, how: str = "left") -> DataFrame:
+    """Order lines as (order_id, category, line_revenue), under the English category name."""
+    lines = lines_with_categories(m, m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")), how)
+    return lines.select("order_id", F.col("product_category_name_english").alias("category"), "line_revenue")
+
+
+def person_cells(orders: DataFrame, lines: DataFrame, by: Sequence[str] = (), how: str = "left") -> DataFrame:
+    """Revenue, lines and orders per person and ``by`` values, in one pass over orders and lines.
 
-    ``scope`` is part of ``by``. Lines are summed per order, orders per person, so no order
-    is joined to its person's counts. A person's list of ``by`` values is bounded by the
-    calendar and the states. Orders without a person come together under a null person,
-    whose ``n_orders`` is null. ``n_lines`` counts the lines behind ``revenue``.
+    ``orders`` has order_id (null in a row that stands for no order), the person and attributes;
+    ``lines`` has order_id, line_revenue and perhaps a category. Each column of ``by`` comes from one of
+    them. Lines are summed per order first, so they meet orders once. An order is counted once, in
+    the cell of one of its categories: ``n_orders`` adds up to orders over a person's cells.
+    ``n_line_orders`` counts the orders with a line in the cell. ``how='full'`` keeps lines whose order is
+    missing; they and orders without a person come together under a null person.
     """
-    lines = m.items.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
-    cells = order_people(m).join(lines, "order_id", "left").groupBy(PERSON, *by)
-    cells = cells.agg(
-        F.sum("revenue").alias("revenue"), F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_orders")
+    of_line = [c for c in by if c in lines.columns]
+    sums = lines.groupBy("order_id", *of_line).agg(F.sum("line_revenue").alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
+    n_orders = F.when(F.col("order_id").isNotNull(), 1).otherwise(0)
+    orders = orders.select("order_id", PERSON, *[c for c in by if c not in of_line], n_orders.alias("n_orders"))
+    if of_line:
+        # One entry for each category, so a list is short however many lines an order has.
+        sums = sums.groupBy("order_id").agg(F.collect_list(F.struct(*of_line, "revenue", "n_lines")).alias("parts"))
+        rows = orders.join(sums, "order_id", how).select("*", F.posexplode_outer("parts").alias("place", "part"))
+        rows = rows.select(*orders.columns, "place", "part.*").withColumn("n_orders", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("n_orders")))
+    else:
+        rows = orders.join(sums, "order_id", how)
+    return rows.groupBy(PERSON, *by).agg(
+        F.sum("revenue").alias("revenue"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
+        F.count_if((F.col("n_lines") > 0) & F.col("order_id").isNotNull()).alias("n_line_orders"),
     )
+
+
+def person_revenue(
+    m: Model, by: tuple[str, ...] = (), scope: tuple[str, ...] = (), lines: DataFrame | None = None, how: str = "left"
+) -> DataFrame:
+    """Line revenue per person and ``by`` values, with the person's ``n_orders`` per ``scope`` values.
+
+    ``scope`` is part of ``by``; ``lines`` and ``how`` are those of ``person_cells``. No order is joined
+    to its person's counts. A person's list of ``by`` values is bounded by the calendar, the states
+    and the categories. Orders without a person come together under a null person, whose
+    ``n_orders`` is null. ``n_lines`` counts the lines behind ``revenue``.
+    """
+    if lines is None:
+        lines = m.items.select("order_id", line_revenue().alias("line_revenue"))
+    cells = person_cells(order_people(m), lines, by, how)
     rest = [c for c in by if c not in scope]
     if rest:
         per_scope = cells.groupBy(PERSON, *scope).agg(
-            F.sum("n_orders").alias("n_orders"), F.collect_list(F.struct(*rest, "revenue", "n_lines")).alias("parts")
+            F.sum("n_orders").alias("n_orders"), F.collect_list(F.struct(*rest, "revenue", "n_lines", "n_line_orders")).alias("parts")
         )
         cells = per_scope.select(PERSON, *scope, "n_orders", F.inline("parts"))
     return cells.withColumn("n_orders", F.when(F.col(PERSON).isNotNull(), F.col("n_orders")))
 
 
-def order_repeat_flags(m: Model, scope: str = "lifetime") -> DataFrame:
-    """Each order with ``n_orders`` of its person and ``is_repeat = n_orders > 1``.
-
-    ``scope='lifetime'`` counts all of the person's orders; ``scope='month'`` counts only
-    their orders of the same purchase month (a null month is one month). Orders without a
-    person get a null count and ``is_repeat`` false.
-    """
-    op = order_people(m)
-    by = ("month_start",) if scope == "month" else ()
-    if scope not in ("lifetime", "month"):
-        raise ValueError(f"unknown repeat scope {scope!r}")
-    counts = person_order_counts(op, by)
-    flagged = lookup_join(op, counts, [PERSON, *by], "left", null_safe=True)
-    return flagged.withColumn("is_repeat", F.coalesce(F.col("n_orders") > 1, F.lit(False)))
-
-
 def item_order_totals(items: DataFrame) -> DataFrame:
     """Per ``order_id`` (null id its own group): sum of price plus freight.
 

@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import RESULT_MONEY, line_revenue, month_start, round_ratio, safe_fraction
 from orderlens.operators.grains import (
     PERSON,
-    lines_with_categories,
-    order_people,
-    order_repeat_flags,
-    person_order_counts,
+    category_lines,
     person_revenue,
 )
 from orderlens.operators.skew import lookup_join
@@ -278,13 +275,13 @@ def sustainability_kpis(m: Model, period: tuple | None = None) -> DataFrame:
 
         s = sliced_measures(
             m,
-            ["total_item_revenue", "repeat_rate", "repeat_revenue_ratio", "avg_spend_repeat", "avg_spend_one_time"],
+            ["total_item_revenue", "total_customers", "repeat_customers", "repeat_revenue_ratio", "avg_spend_repeat", "avg_spend_one_time"],
             by=[],
             where=_period_filter(period),
         )
         return s.select(
             F.col("total_item_revenue").alias("total_revenue"),
-            "repeat_rate",
+            safe_fraction(F.coalesce("repeat_customers", F.lit(0)), "total_customers").alias("repeat_rate"),
             F.col("repeat_revenue_ratio").alias("repeat_revenue_share"),
             "avg_spend_repeat",
             "avg_spend_one_time",
@@ -306,12 +303,19 @@ def retention_kpis(m: Model, period: tuple | None = None) -> DataFrame:
     if period is not None:
         from orderlens.plans.sliced import sliced_measures
 
-        return sliced_measures(
+        s = sliced_measures(
             m,
-            ["repeat_customers", "repeat_revenue", "repeat_rate", "avg_spend_repeat"],
+            ["total_customers", "repeat_customers", "repeat_revenue", "avg_spend_repeat"],
             by=[],
             where=_period_filter(period),
         )
+        repeaters = F.coalesce("repeat_customers", F.lit(0))
+        return s.select(
+            repeaters.alias("repeat_customers"),
+            "repeat_revenue",
+            safe_fraction(repeaters, "total_customers").alias("repeat_rate"),
+            "avg_spend_repeat",
+        )
     return lifetime_totals(m).select(
         F.col("repeaters").cast("long").alias("repeat_customers"),
         F.col("repeat").cast(RESULT_MONEY).alias("repeat_revenue"),
@@ -323,51 +327,21 @@ def retention_kpis(m: Model, period: tuple | None = None) -> DataFrame:
 # --------------------------------------------------------------------------- by category
 
 
-def _category_lines(m: Model, repeat_only: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
-    """Line revenue per (product, order) with lifetime repeat status, category names and the order's ``by`` columns.
-
-    Lines are reduced to one row per product and order before the product lookup.
-    """
-    flags = order_repeat_flags(m, "lifetime").select("order_id", "is_repeat", *by)
-    lines = lookup_join(
-        m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")),
-        flags,
-        "order_id",
-        "left",
-    )
-    if repeat_only:
-        lines = lines.where(F.col("is_repeat"))
-    per_product_order = lines.groupBy("product_id", "order_id", "is_repeat", *by).agg(
-        F.sum("line_revenue").alias("line_revenue")
-    )
-    return lines_with_categories(m, per_product_order).withColumnRenamed(
-        "product_category_name_english", "category"
-    )
-
-
 def category_kpis(m: Model) -> DataFrame:
     """Per English category (unmatched lines in the null category): revenue, repeat revenue, orders."""
-    lr = F.col("line_revenue")
-    return (
-        _category_lines(m)
-        .groupBy("category")
-        .agg(
-            F.sum(lr).cast(RESULT_MONEY).alias("total_revenue"),
-            F.sum(F.when(F.col("is_repeat"), lr)).cast(RESULT_MONEY).alias("repeat_revenue"),
-            F.count_distinct("order_id").alias("orders"),
-        )
+    people = person_revenue(m, ("category",), lines=category_lines(m), how="full").where("n_lines > 0")
+    # Lines without any order id count as lines, but not as an order.
+    return people.groupBy("category").agg(
+        F.sum("revenue").cast(RESULT_MONEY).alias("total_revenue"),
+        _repeat_sum().cast(RESULT_MONEY).alias("repeat_revenue"),
+        F.sum("n_line_orders").cast("long").alias("orders"),
     )
 
 
 def category_repeat_revenue(m: Model, by: tuple[str, ...] = ()) -> DataFrame:
     """Per named category (and ``by`` values), line revenue from lifetime repeat people (categories with any)."""
-    return (
-        _category_lines(m, repeat_only=True, by=by)
-        .where(F.col("category").isNotNull())
-        .groupBy(*by, "category")
-        .agg(F.sum("line_revenue").alias("repeat_revenue"))
-        .where(F.col("repeat_revenue").isNotNull())
-    )
+    people = person_revenue(m, (*by, "category"), lines=category_lines(m)).where("category is not null")
+    return people.groupBy(*by, "category").agg(_repeat_sum().alias("repeat_revenue")).where("repeat_revenue is not null")
 
 
 def top_repeat_categories(m: Model, k: int = 10) -> DataFrame:
@@ -383,24 +357,21 @@ def top_repeat_categories(m: Model, k: int = 10) -> DataFrame:
 LABEL_PREFIX = "Top Repeat Revenue Category: "
 
 
-def _top_category_labels(m: Model, by: tuple[str, ...] = ()) -> DataFrame:
-    """The insight ``label`` for each combination of ``by`` values.
+def top_category_label(revenue: str = "repeat_revenue", category: str = "category") -> F.Column:
+    """Aggregate naming the category with the most revenue, and that revenue; null if none has any.
 
     The greatest revenue wins, then the greatest name. The amount is rounded half away
     from zero before formatting, because number formatting alone rounds half to even.
     """
-    best = category_repeat_revenue(m, by).groupBy(*by).agg(
-        F.max(F.struct("repeat_revenue", "category")).alias("best")
-    )
-    amount = F.format_number(F.round(F.col("best.repeat_revenue"), 0), 0)
-    label = F.concat(
-        F.lit(LABEL_PREFIX),
-        F.regexp_replace(F.col("best.category"), "_", " "),
-        F.lit(" ($"),
-        amount,
-        F.lit(")"),
-    )
-    return best.select(*by, label.alias("label"))
+    named = F.col(revenue).isNotNull() & F.col(category).isNotNull()
+    best = F.max(F.when(named, F.struct(F.col(revenue).alias("revenue"), F.col(category).alias("category"))))
+    amount = F.format_number(F.round(best["revenue"], 0), 0)
+    return F.concat(F.lit(LABEL_PREFIX), F.translate(best["category"], "_", " "), F.lit(" ($"), amount, F.lit(")"))
+
+
+def _top_category_labels(m: Model, by: tuple[str, ...] = ()) -> DataFrame:
+    """The insight ``label`` for each combination of ``by`` values."""
+    return category_repeat_revenue(m, by).groupBy(*by).agg(top_category_label().alias("label"))
 
 
 def top_repeat_category_label(m: Model) -> DataFrame:
@@ -426,21 +397,9 @@ def category_repeat_rate(m: Model) -> DataFrame:
     Lines reach an English category through inner lookups, so unmatched lines drop out; a
     null English name is one category.
     """
-    buyers = order_people(m).where(F.col(PERSON).isNotNull()).select("order_id", PERSON)
-    pairs = (
-        m.items.select("order_id", "product_id")
-        .join(buyers, "order_id", "inner")
-        .select("product_id", PERSON)
-        .distinct()
-    )
-    cat_people = (
-        lines_with_categories(m, pairs, how="inner")
-        .select(F.col("product_category_name_english").alias("category"), PERSON)
-        .distinct()
-    )
-    counts = person_order_counts(order_people(m))
+    buyers = person_revenue(m, ("category",), lines=category_lines(m, how="inner"))
     return (
-        cat_people.join(counts, PERSON, "inner")
+        buyers.where(F.col(PERSON).isNotNull() & (F.col("n_lines") > 0))
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("total_customers"),

@@ -15,26 +15,29 @@ lines (revenue)                 applies     applies     applies
 ==============================  ==========  ==========  ==========
 
 "Removed" means a person is classified by all their orders in the order-side slice,
-whatever the customer record; with ``repeat_scope='lifetime'`` by all their orders. Each
-quantity is aggregated at its own grain and the small results are joined on the slice
-columns that apply to them (null-safe, a null slice value being its own slice).
+whatever the customer record; with ``repeat_scope='lifetime'`` by all their orders. A null slice
+value is a slice of its own.
+
+People, orders and lines go through one pass: each person's cells carry all three, and whatever
+sees fewer slices than lines do is summed over the finished table, which has one row per slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import RESULT_MONEY, line_revenue, month_start, safe_fraction
-from orderlens.operators.grains import PERSON, lines_with_categories
-from orderlens.operators.skew import lookup_join
+from orderlens.operators.grains import PERSON, lines_with_categories, person_cells
+from orderlens.plans.measures import top_category_label
 from orderlens.sources.model import Model
 
 SIDES = {
     "customer_state": "customer",
     "month_start": "order",
+    "purchase_year": "order",
     "order_status": "order",
     "category": "product",
 }
@@ -53,118 +56,115 @@ MEASURES = (
     "avg_spend_repeat",
     "avg_spend_one_time",
 )
+# Measures taken over finer slices: the mean of months, and the best of categories.
+INSIGHTS = ("avg_monthly_repeat_share", "top_repeat_category_label")
 
 
 def _side(by: Sequence[str], side: str) -> list[str]:
     return [c for c in by if SIDES[c] == side]
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def sliced_measures(
     m: Model,
     measures: Sequence[str] = MEASURES,
     by: Sequence[str] = ("customer_state", "month_start"),
-    where: dict[str, F.Column] | None = None,
+    where: dict[str, Column] | None = None,
     repeat_scope: str = "slice",
 ) -> DataFrame:
     """One row per combination of ``by`` values occurring in the data, one column per measure.
 
-    ``where`` maps a side (``'customer'``, ``'order'``, ``'product'``) to a filter on that
-    side's columns. Ratios are unrounded fractions; a blank (null) sum counts as zero in
+    ``measures`` are any of ``MEASURES`` and ``INSIGHTS``, and ``where`` maps a side
+    (``'customer'``, ``'order'``, ``'product'``) to a filter on that side's columns. Ratios are unrounded fractions; a blank (null) sum counts as zero in
     differences, and a ratio with a blank numerator or a zero divisor is null.
     """
     unknown = set(by) - set(SIDES)
     if unknown:
         raise ValueError(f"cannot slice by {sorted(unknown)}; choose from {sorted(SIDES)}")
-    where = where or {}
-    cust_by, order_by, prod_by = _side(by, "customer"), _side(by, "order"), _side(by, "product")
-
-    customers = m.customers
-    if "customer" in where:
-        customers = customers.where(where["customer"])
-    orders = m.orders.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        month_start("order_purchase_timestamp").alias("month_start"),
-    )
-    if "order" in where:
-        orders = orders.where(where["order"])
-    records = customers.select("customer_id", PERSON, "customer_state")
-    # Orders without a customer record count as orders, unless customers are filtered.
-    attrs = orders.join(records, "customer_id", "inner" if "customer" in where else "left")
-
-    # People: customer side only.
-    people = customers.groupBy(*cust_by).agg(F.count_distinct(PERSON).alias("people"))
-
-    # Orders and repeat people: customer and order sides.
-    per_person = attrs.groupBy(*cust_by, *order_by, PERSON).agg(F.count(F.lit(1)).alias("n"))
-    order_stats = per_person.groupBy(*cust_by, *order_by).agg(
-        F.sum("n").alias("total_orders"), F.count_if((F.col("n") > 1) & F.col(PERSON).isNotNull()).alias("repeaters")
-    )
-
-    # Repeat classification: order side only, across all of a person's records.
-    scope_by = order_by if repeat_scope == "slice" else []
     if repeat_scope not in ("slice", "lifetime"):
         raise ValueError(f"unknown repeat scope {repeat_scope!r}")
-    classify_orders = orders if repeat_scope == "slice" else m.orders.select(
-        "order_id", "customer_id", "order_status", month_start("order_purchase_timestamp").alias("month_start")
-    )
-    owned = classify_orders.join(m.customers.select("customer_id", PERSON), "customer_id", "inner")
-    counts = owned.groupBy(PERSON, *scope_by).agg(F.count(F.lit(1)).alias("class_n"))
-    # A null month is a month of its own when a person's orders are counted.
-    flags = lookup_join(owned, counts, [PERSON, *scope_by], "inner", null_safe=True).select(
-        "order_id", "class_n"
-    )
-
-    # Lines: every side. Without a customer or order filter, lines whose order or record is
-    # missing stay in, under a null slice value, as the unsliced line total keeps them.
-    filtered = "customer" in where or "order" in where
-    lines = m.items.select("order_id", "product_id", line_revenue().alias("line_revenue")).join(
-        attrs.select("order_id", "month_start", "order_status", "customer_state"),
-        "order_id",
-        "inner" if filtered else "left",
-    )
+    missing = [name for name in measures if name not in (*MEASURES, *INSIGHTS)]
+    if missing:
+        raise ValueError(f"unknown measures {missing}; choose from {[*MEASURES, *INSIGHTS]}")
+    by, where = list(by), where or {}
+    table = _measured(_slices(m, by, where, repeat_scope))
+    if "avg_monthly_repeat_share" in measures:
+        months = _measured(_slices(m, list(dict.fromkeys([*by, "month_start"])), where, repeat_scope))
+        table = _beside(table, months, by, F.avg("repeat_revenue_ratio").alias("avg_monthly_repeat_share"))
+    if "top_repeat_category_label" in measures:
+        categories = _measured(_slices(m, list(dict.fromkeys([*by, "category"])), where, repeat_scope))
+        table = _beside(table, categories, by, top_category_label().alias("top_repeat_category_label"))
+    return table.select(*by, *measures)
+
+
+def _beside(table: DataFrame, finer: DataFrame, by: list[str], measure: Column) -> DataFrame:
+    """Add an aggregate over each slice's finer slices."""
+    # A struct equals another with the same nulls, so null slices find each other.
+    key = F.struct(F.lit(1), *by).alias("_slice")
+    return table.withColumn("_slice", key).join(finer.groupBy(key).agg(measure), "_slice", "left").drop("_slice")
+
+
+def _slices(m: Model, by: list[str], where: dict[str, Column], repeat_scope: str) -> DataFrame:
+    """Per slice: people, orders, people with several of these, and line revenue by kind of person."""
+    cust_by, order_by, prod_by = _side(by, "customer"), _side(by, "order"), _side(by, "product")
+    month = month_start("order_purchase_timestamp")
+    orders = m.orders.select("order_id", "customer_id", "order_status", month.alias("month_start"), F.year(month).alias("purchase_year"))
+    orders = orders.withColumn("order_fits", F.coalesce(where.get("order", F.lit(True)), F.lit(False)))
+    people = m.customers.withColumn("person_fits", F.coalesce(where.get("customer", F.lit(True)), F.lit(False)))
+    orders = orders.join(people.select("customer_id", PERSON, "customer_state", "person_fits"), "customer_id", "left")
+    # An order without a record fits, unless people are filtered.
+    orders = orders.withColumn("person_fits", F.coalesce("person_fits", F.lit("customer" not in where)))
+
+    lines = m.items.select("order_id", "product_id", line_revenue().alias("line_revenue"))
     if prod_by or "product" in where:
         lines = lines_with_categories(m, lines).withColumnRenamed("product_category_name_english", "category")
-        if "product" in where:
-            lines = lines.where(where["product"])
-    lr = F.col("line_revenue")
-    line_stats = (
-        lines.join(flags, "order_id", "left")
-        .groupBy(*by)
-        .agg(
-            F.sum(lr).alias("total"),
-            F.sum(F.when(F.col("class_n") > 1, lr)).alias("repeat"),
-            F.sum(F.when(F.col("class_n") == 1, lr)).alias("single"),
-        )
+        lines = lines.where(where.get("product", F.lit(True)))
+    lines = lines.select("order_id", "line_revenue", *prod_by)
+
+    # Lines whose order is missing stay in, under a null slice value, unless a filter asks for their order.
+    how = "left" if "customer" in where or "order" in where else "full"
+    cells = person_cells(orders, lines, ["person_fits", "order_fits", *by], how)
+    # Every person has a cell without orders, as people count without one.
+    cells = cells.unionByName(people.select(PERSON, "person_fits", *cust_by).distinct(), allowMissingColumns=True).repartition(PERSON)
+    cells = cells.withColumn("person_fits", F.coalesce("person_fits", F.lit(True))).withColumn("order_fits", F.coalesce("order_fits", F.col("n_lines") > 0, F.lit(False)))
+
+    known, fits = F.col(PERSON).isNotNull(), F.col("person_fits") & F.col("order_fits")
+    scope = ["order_fits", *order_by] if repeat_scope == "slice" else []
+    own, own_orders = [PERSON, "person_fits", *cust_by], [PERSON, "person_fits", "order_fits", *cust_by, *order_by]
+    first = lambda keys: F.row_number().over(Window.partitionBy(*keys).orderBy(PERSON)) == 1
+    cells = cells.select(
+        "*",
+        F.when(known, F.sum("n_orders").over(Window.partitionBy(PERSON, *scope))).alias("class_n"),
+        (known & F.col("person_fits") & first(own)).alias("is_person"),
+        (known & fits & first(own_orders) & (F.sum("n_orders").over(Window.partitionBy(*own_orders)) > 1)).alias("is_repeater"),
     )
-
-    # Rows: the slice combinations that occur among lines, and among orders or customer
-    # records when those carry every slice column.
-    base = lines.select(*by)
+    revenue = F.when(fits, F.col("revenue"))
+    table = cells.groupBy(*by).agg(
+        F.count_if("is_person").alias("people"),
+        F.count_if("is_repeater").alias("repeaters"),
+        F.coalesce(F.sum(F.when(fits, F.col("n_orders"))), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum(F.when(fits, F.col("n_lines"))), F.lit(0)).alias("lines"),
+        F.sum(revenue).alias("total"),
+        F.sum(F.when(F.col("class_n") > 1, revenue)).alias("repeat"),
+        F.sum(F.when(F.col("class_n") == 1, revenue)).alias("single"),
+    )
+    # Rows: slices that occur among lines, and among orders or people if these carry every slice column.
+    occurs = F.lit(not by) | (F.col("lines") > 0)
     if not prod_by:
-        base = base.unionByName(attrs.select(*by))
+        occurs = occurs | (F.col("orders") > 0)
     if not prod_by and not order_by:
-        base = base.unionByName(customers.select(*by))
-    base = base.distinct()
+        occurs = occurs | (F.col("people") > 0)
+    # The windows see one row per slice, so even one over all of them is small.
+    of_people, of_orders = Window.partitionBy(*cust_by), Window.partitionBy(*cust_by, *order_by)
+    return table.select(
+        *by, "total", "repeat", "single", occurs.alias("occurs"),
+        F.nullif(F.sum("people").over(of_people), F.lit(0)).alias("people"),
+        F.nullif(F.sum("repeaters").over(of_orders), F.lit(0)).alias("repeaters"),
+        F.nullif(F.sum("orders").over(of_orders), F.lit(0)).alias("total_orders"),
+    ).where("occurs").drop("occurs")
 
-    table = _join(base, people, cust_by)
-    table = _join(table, order_stats, [*cust_by, *order_by])
-    table = _join(table, line_stats, list(by))
 
-    repeaters = F.when(F.col("repeaters") > 0, F.col("repeaters"))
-    people_col = F.col("people")
+def _measured(table: DataFrame) -> DataFrame:
+    repeaters, people_col = F.col("repeaters"), F.col("people")
     one_time_people = people_col - F.coalesce(repeaters, F.lit(0))
     one_time_rev = F.when(
         F.col("total").isNotNull() | F.col("repeat").isNotNull(),
@@ -184,10 +184,7 @@ def sliced_measures(
         "avg_spend_repeat": safe_fraction("repeat", repeaters),
         "avg_spend_one_time": F.when(one_time_rev.isNotNull(), safe_fraction(one_time_rev, one_time_people)),
     }
-    missing = [name for name in measures if name not in columns]
-    if missing:
-        raise ValueError(f"unknown measures {missing}; choose from {list(columns)}")
-    return table.select(*by, *[columns[name].alias(name) for name in measures])
+    return table.select(*[c for c in table.columns if c in SIDES], *[column.alias(name) for name, column in columns.items()])
 
 
 def sliced_measures_by_status_category(m: Model) -> DataFrame:

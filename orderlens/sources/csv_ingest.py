@@ -3,13 +3,15 @@
 Each file is read with every column as text, columns are picked by header name (in any
 order, extra columns ignored, known misspellings accepted) and cast to the declared type
 with ``try_cast``. A row is rejected when a non-empty field does not fit its type or a
-money value carries more than two decimals. Accepted rows are written as typed Parquet;
-rejected rows go, as text, to a quarantine table together with the names of the failing
-columns. Repeated rows and broken keys load: they are the data-quality jobs' business.
+money value carries more than two decimals. A file is parsed once: accepted rows land typed in
+one partition of the table's folder, and rejected rows, as text and with the names of the failing
+columns, in another. Repeated rows and broken keys load: they are the data-quality jobs' business.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,13 +22,13 @@ from orderlens.sources.schemas import COLUMN_ALIASES, SCHEMAS
 _EXACT = T.DecimalType(38, 18)
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, plain: bool = False) -> DataFrame:
     """Read a headered CSV with a declared all-text schema built from its own header.
 
-    Quoted fields may hold line breaks and doubled quotes. A file is therefore read by one
-    task, so large exports should come as several files.
+    Quoted fields may hold line breaks and doubled quotes, so one task reads a file. Many tasks share
+    a file that is declared ``plain``: free of line breaks within fields.
     """
-    quoting = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+    quoting = {"header": True, "quote": '"', "escape": '"', "multiLine": not plain}
     header = spark.read.options(**quoting).csv(path).columns
     schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
     return (
@@ -68,40 +70,52 @@ def type_columns(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(*typed, *originals, failed.alias("failed_columns"))
 
 
-def ingest_table(spark: SparkSession, table: str, path: str, loaded_at: str, rejected_at: str) -> DataFrame:
-    """Load one CSV into typed Parquet at ``loaded_at``; quarantine rejects at ``rejected_at``.
+def _layout(table: str) -> T.StructType:
+    """Stored columns: the table's own, then the texts and failing columns of rejected rows."""
+    own = SCHEMAS[table].fields
+    texts = [T.StructField(f"raw_{field.name}", T.StringType()) for field in own]
+    return T.StructType([*own, *texts, T.StructField("failed_columns", T.ArrayType(T.StringType())), T.StructField("rejected", T.BooleanType())])
+
+
+def _stored(spark: SparkSession, table: str, out_root: str) -> DataFrame:
+    return spark.read.schema(_layout(table)).parquet(f"{out_root}/{table}")
+
+
+def loaded_rows(spark: SparkSession, table: str, out_root: str) -> DataFrame:
+    """The typed rows that an ingest accepted."""
+    return _stored(spark, table, out_root).where("not rejected").select(*SCHEMAS[table].names)
+
+
+def rejected_rows(spark: SparkSession, table: str, out_root: str) -> DataFrame:
+    """The rows that an ingest set aside, as text under ``raw_`` names, with ``failed_columns``."""
+    return _stored(spark, table, out_root).where("rejected").select(*(f"raw_{name}" for name in SCHEMAS[table].names), "failed_columns")
+
+
+def ingest_table(spark: SparkSession, table: str, path: str, out_root: str, plain: bool = False) -> DataFrame:
+    """Load one CSV into ``out_root/<table>``.
 
-    Returns one row: table_name, rows_read, rows_loaded, rows_rejected, counted from the
-    written outputs.
+    Returns one row: table_name, rows_read, rows_loaded, rows_rejected, counted from what was written.
     """
-    checked = type_columns(read_text_table(spark, path), table)
-    ok = F.size("failed_columns") == 0
-    declared = [f.name for f in SCHEMAS[table].fields]
-    checked.where(ok).select(*declared).write.mode("errorifexists").parquet(loaded_at)
-    raw_cols = [c for c in checked.columns if c.startswith("raw_")]
-    checked.where(~ok).select(*raw_cols, "failed_columns").write.mode("errorifexists").parquet(rejected_at)
-    loaded = spark.read.parquet(loaded_at).agg(F.count(F.lit(1)).alias("n"))
-    rejected = spark.read.parquet(rejected_at).agg(F.count(F.lit(1)).alias("n"))
-    return loaded.select(F.col("n").alias("rows_loaded"), F.lit(0).cast("long").alias("rows_rejected")).unionByName(
-        rejected.select(F.lit(0).cast("long").alias("rows_loaded"), F.col("n").alias("rows_rejected"))
-    ).agg(
+    checked = type_columns(read_text_table(spark, path, plain), table)
+    rejected = F.size("failed_columns") > 0
+    texts = [F.when(rejected, F.col(f"raw_{name}")).alias(f"raw_{name}") for name in SCHEMAS[table].names]
+    rows = checked.select(*SCHEMAS[table].names, *texts, F.when(rejected, F.col("failed_columns")).alias("failed_columns"), rejected.alias("rejected"))
+    rows.write.partitionBy("rejected").parquet(f"{out_root}/{table}")
+    return _stored(spark, table, out_root).agg(
         F.lit(table).alias("table_name"),
-        (F.sum("rows_loaded") + F.sum("rows_rejected")).alias("rows_read"),
-        F.sum("rows_loaded").alias("rows_loaded"),
-        F.sum("rows_rejected").alias("rows_rejected"),
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(~F.col("rejected")).alias("rows_loaded"),
+        F.count_if("rejected").alias("rows_rejected"),
     )
 
 
-def ingest_csv(spark: SparkSession, paths: dict[str, str], out_root: str) -> DataFrame:
-    """Ingest one CSV per table (``paths``: table name to file) under ``out_root``.
+def ingest_csv(spark: SparkSession, paths: dict[str, str], out_root: str, plain: Iterable[str] = ()) -> DataFrame:
+    """Ingest one CSV per table (``paths``: table name to file) under ``out_root``; one report row per table.
 
-    Typed tables land in ``out_root/<table>``, rejects in ``out_root/_rejected/<table>``.
-    Returns one report row per table.
+    ``plain`` names the tables whose files hold no line break within a field.
     """
     report = None
     for table, path in paths.items():
-        row = ingest_table(
-            spark, table, path, f"{out_root}/{table}", f"{out_root}/_rejected/{table}"
-        )
+        row = ingest_table(spark, table, path, out_root, table in plain)
         report = row if report is None else report.unionByName(row)
     return report

@@ -1,80 +1,137 @@
 """Stored tables kept current by merging batches of new rows.
 
-Each store lives in one folder. Every merge writes new table versions into fresh
-sub-folders and then records a commit in the store's ledger, a small JSON table written
-by Spark: the commit names the batch and the current version of every table. A batch
-whose id is already in the ledger is skipped, so a batch delivered twice after a failure
-is applied once, and a new store object on the same folder resumes from the last commit.
-Writing the new version and reading it back also cuts the lineage at every batch.
+A store lives in one folder and splits each table into parts by a hash of its key. A merge
+rewrites only the parts that the batch has keys for, each into a fresh folder, and then commits
+by writing one small ledger entry that names the folder of every part. Versions count up
+from 1, so the newest entry is found by probing for names and no other is read.
+
+A batch delivered twice after a failure is applied once: the ledger's newest entry or a marker
+named after the batch tells that it was merged. A new store object on the same folder resumes from
+the last commit. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions import RESULT_MONEY, strict_line_value
 
-_LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
-    ]
-)
+_ENTRY = "batch_id string, parts int, folders string"
+
+
+class Entry(NamedTuple):
+    """A ledger entry: the batch merged last, the parts of a table, and each part's folder by table and number."""
+
+    batch_id: str | None
+    parts: int
+    folders: dict[str, dict[str, str]]
 
 
 class BatchStore:
-    """Versioned tables in one folder with a ledger of applied batches."""
+    """Tables in one folder, split by key, with a ledger of merged batches.
+
+    ``tables`` gives each table's columns as DDL; the first is its key. ``parts`` applies to a new
+    store: choose it so that one task can merge a part. A table keeps rows with a null key in a part of their own.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, empty: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, str], parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._empty = empty
-        self._ledger_path = f"{self.root}/_ledger"
-        self._load()
+        self._ddl = tables
+        self._version, self._entry = 0, Entry(None, parts, {})
+        self._pending: dict[str, dict[str, str]] = {}
+        self.reload()
 
-    def _load(self) -> None:
+    def _read(self, path: str) -> Entry | None:
+        """The entry at ``path``, or none if it is missing or was never finished."""
         try:
-            ledger = self.spark.read.schema(_LEDGER_SCHEMA).json(self._ledger_path)
-            # The ledger has one small row per merged batch.
-            rows = ledger.orderBy("version").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            row = self.spark.read.schema(_ENTRY).json(path).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            rows = []
-        self.applied = {r["batch_id"] for r in rows}
-        self.version = rows[-1]["version"] if rows else 0
-        self.locations = dict(rows[-1]["tables"]) if rows else {}
+            return None
+        return row and Entry(row["batch_id"], row["parts"], json.loads(row["folders"]))
 
-    def reload(self) -> None:
-        """Re-read the ledger, for example after another process merged batches."""
-        self._load()
-
-    def table(self, name: str) -> DataFrame:
-        if name in self.locations:
-            return self.spark.read.parquet(self.locations[name])
-        return self._empty[name]
+    def _entry_path(self, version: int) -> str:
+        return f"{self.root}/_ledger/{version:010d}"
 
-    def commit(self, batch_id: str, new_tables: dict[str, DataFrame]) -> None:
-        """Write new versions of ``new_tables``, then record the batch in the ledger."""
-        version = self.version + 1
-        locations = dict(self.locations)
-        for name, df in new_tables.items():
-            path = f"{self.root}/{name}/{version:08d}-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
-            locations[name] = path
-        entry = self.spark.createDataFrame([(version, batch_id, locations)], _LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._ledger_path)
-        self.version, self.locations = version, locations
-        self.applied.add(batch_id)
+    def _marker(self, batch_id: str) -> str:
+        return f"{self.root}/_applied/{hashlib.sha256(batch_id.encode()).hexdigest()}"
 
+    def reload(self) -> None:
+        """Find the newest commit, for example after another process merged batches."""
+        # Steps double until a version is missing and then halve, so few names are tried.
+        step, growing = 1, True
+        while step:
+            found = self._read(self._entry_path(self._version + step))
+            if found:
+                self._version, self._entry = self._version + step, found
+            growing = growing and found is not None
+            step = step * 2 if growing else step // 2
+        self._pending = {}
+
+    def is_applied(self, batch_id: str) -> bool:
+        """Whether a batch of this id was merged."""
+        return batch_id == self._entry.batch_id or self._read(self._marker(batch_id)) is not None
+
+    def _rows(self, name: str, folders: dict[str, str], numbers: list[int] | None = None) -> DataFrame:
+        chosen = folders if numbers is None else {str(n): folders[str(n)] for n in numbers if str(n) in folders}
+        if not chosen:
+            return self.spark.createDataFrame([], self._ddl[name])
+        return self.spark.read.schema(self._ddl[name]).parquet(*(f"{folder}/part={n}" for n, folder in chosen.items()))
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
+    def table(self, name: str) -> DataFrame:
+        """All rows of a table as of the last commit."""
+        return self._rows(name, self._entry.folders.get(name, {}))
+
+    def merge(self, name: str, changes: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite the parts of ``name`` that ``changes`` has keys for, and return their new rows.
+
+        ``merged`` gets the present rows of these parts and ``changes``, and returns the rows
+        that replace them. ``commit`` makes the new parts count.
+        """
+        key = self.spark.createDataFrame([], self._ddl[name]).columns[0]
+        part = F.pmod(F.xxhash64(key), F.lit(self._entry.parts)).cast("int").alias("part")
+        old = self._entry.folders.get(name, {})
+        changes = changes.persist()
+        try:
+            # At most one row for each part.
+            touched = [row["part"] for row in changes.select(part).distinct().collect()]
+            folder = f"{self.root}/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+            rows = merged(self._rows(name, old, touched), changes)
+            rows.select("*", part).repartition("part").write.partitionBy("part").parquet(folder)
+        finally:
+            changes.unpersist()
+        schema = f"{self._ddl[name]}, part int"
+        written = {str(row["part"]): folder for row in self.spark.read.schema(schema).parquet(folder).select("part").distinct().collect()}
+        self._pending[name] = {n: f for n, f in old.items() if int(n) not in touched} | written
+        return self._rows(name, written)
+
+    def commit(self, batch_id: str) -> None:
+        """Record the batch together with the parts written for it."""
+        if self._entry.batch_id:
+            # Only the newest entry may lack its marker, so it gets one before it is succeeded.
+            self._write(self._marker(self._entry.batch_id), Entry(self._entry.batch_id, self._entry.parts, {}))
+        entry = Entry(batch_id, self._entry.parts, self._entry.folders | self._pending)
+        self._write(self._entry_path(self._version + 1), entry)
+        self._version, self._entry, self._pending = self._version + 1, entry, {}
+
+    def _write(self, path: str, entry: Entry) -> None:
+        row = (entry.batch_id, entry.parts, json.dumps(entry.folders))
+        self.spark.createDataFrame([row], _ENTRY).coalesce(1).write.mode("append").json(path)
+
+
+def added(a: str, b: str) -> Column:
+    """Sum of two nullable totals: null only when both are null."""
+    return F.coalesce(F.col(a) + F.col(b), a, b)
 
 
 # --------------------------------------------------------------------------- order totals
@@ -82,18 +139,11 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 TOTALS_DDL = "order_id string, total_order_value decimal(38,2), total_payment_value decimal(38,2)"
 
 
-def _add(a: str, b: str) -> F.Column:
-    """Sum of two nullable totals: null only when both are null."""
-    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
-    )
-
-
 class OrderTotalsStore:
     """Per-order line and payment totals, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = BatchStore(spark, root, {"order_totals": _empty(spark, TOTALS_DDL)})
+    def __init__(self, spark: SparkSession, root: str, parts: int = 16):
+        self.store = BatchStore(spark, root, {"order_totals": TOTALS_DDL}, parts)
 
     @property
     def totals(self) -> DataFrame:
@@ -101,136 +151,82 @@ class OrderTotalsStore:
 
     def merge(self, batch_id: str, items: DataFrame | None, payments: DataFrame | None) -> bool:
         """Upsert one batch of lines and payments; returns False for an already applied batch."""
-        if batch_id in self.store.applied:
+        if self.store.is_applied(batch_id):
             return False
-        spark = self.store.spark
-        money = T.DecimalType(38, 2)
-        parts = []
+        rows = self.store.spark.createDataFrame([], TOTALS_DDL)
         if items is not None:
-            parts.append(
-                items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-                    F.sum(strict_line_value()).cast(money).alias("total_order_value"),
-                    F.lit(None).cast(money).alias("total_payment_value"),
-                )
-            )
+            rows = rows.unionByName(items.select("order_id", strict_line_value().alias("total_order_value")), allowMissingColumns=True)
         if payments is not None:
-            parts.append(
-                payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-                    F.lit(None).cast(money).alias("total_order_value"),
-                    F.sum("payment_value").cast(money).alias("total_payment_value"),
-                )
-            )
-        delta = _empty(spark, TOTALS_DDL)
-        for part in parts:
-            delta = delta.unionByName(part)
-        delta = delta.groupBy("order_id").agg(
-            F.sum("total_order_value").alias("d_items"), F.sum("total_payment_value").alias("d_pays")
-        )
-        merged = (
-            self.totals.join(delta, "order_id", "full_outer")
-            .select(
-                "order_id",
-                _add("total_order_value", "d_items").cast(RESULT_MONEY).alias("total_order_value"),
-                _add("total_payment_value", "d_pays").cast(RESULT_MONEY).alias("total_payment_value"),
-            )
-        )
-        self.store.commit(batch_id, {"order_totals": merged})
+            rows = rows.unionByName(payments.select("order_id", F.col("payment_value").alias("total_payment_value")), allowMissingColumns=True)
+        self.store.merge("order_totals", _totals(rows.where("order_id is not null")), lambda old, new: _totals(old.unionByName(new)))
+        self.store.commit(batch_id)
         return True
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(*[F.sum(c).cast(RESULT_MONEY).alias(c) for c in ("total_order_value", "total_payment_value")])
+
+
 # --------------------------------------------------------------------------- person summary
 
-SUMMARY_DDL = "customer_unique_id string, total_orders bigint, total_revenue decimal(38,2)"
-RECORDS_DDL = "customer_id string, customer_unique_id string"
-ORDERS_DDL = "order_id string, customer_id string"
-PAID_DDL = "order_id string, revenue decimal(38,2)"
+LEVEL_DDL = "id string, owner string, orders bigint, revenue decimal(38,2), new_orders bigint, new_revenue decimal(38,2)"
 
 
 class CustomerSummaryStore:
     """Per-person order count and payment total, merged as records, orders and payments arrive.
 
-    Rows that arrive before their parent (an order before its customer record, a payment
-    before its order) are kept in the store's own record, order and payment tables and
-    join in when the parent arrives. Each batch recomputes only the people it touches and
-    upserts them into the summary.
+    Three tables pass sums upwards: orders to their customer record, and records to their person.
+    A row that arrives before its owner is known keeps its sums, and passes them on when the
+    owner arrives. So each batch touches only the orders, records and people that it changes.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = BatchStore(
-            spark,
-            root,
-            {
-                "summary": _empty(spark, SUMMARY_DDL),
-                "records": _empty(spark, RECORDS_DDL),
-                "orders": _empty(spark, ORDERS_DDL),
-                "paid": _empty(spark, PAID_DDL),
-            },
-        )
+    def __init__(self, spark: SparkSession, root: str, parts: int = 16):
+        self.store = BatchStore(spark, root, {"orders": LEVEL_DDL, "records": LEVEL_DDL, "people": LEVEL_DDL}, parts)
 
     @property
     def summary(self) -> DataFrame:
-        return self.store.table("summary")
-
-    def merge(
-        self,
-        batch_id: str,
-        customers: DataFrame | None = None,
-        orders: DataFrame | None = None,
-        payments: DataFrame | None = None,
-    ) -> bool:
+        total_orders = F.nullif("orders", F.lit(0)).alias("total_orders")
+        return self.store.table("people").select(F.col("id").alias("customer_unique_id"), total_orders, F.col("revenue").alias("total_revenue"))
+
+    def merge(self, batch_id: str, customers: DataFrame | None = None, orders: DataFrame | None = None, payments: DataFrame | None = None) -> bool:
         """Merge one batch of any of the three tables; False for an already applied batch."""
-        if batch_id in self.store.applied:
+        if self.store.is_applied(batch_id):
             return False
-        spark = self.store.spark
-        t = self.store.table
-        new_records = (
-            customers.select("customer_id", "customer_unique_id") if customers is not None else _empty(spark, RECORDS_DDL)
-        )
-        new_orders = (
-            orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
-            if orders is not None
-            else _empty(spark, ORDERS_DDL)
-        )
-        new_paid = (
-            payments.where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.sum("payment_value").cast(RESULT_MONEY).alias("revenue"))
-            if payments is not None
-            else _empty(spark, PAID_DDL)
-        )
-        records = t("records").unionByName(new_records)
-        all_orders = t("orders").unionByName(new_orders)
-        old_paid = t("paid")
-        paid = (
-            old_paid.unionByName(new_paid.select("order_id", "revenue"))
-            .groupBy("order_id")
-            .agg(F.sum("revenue").cast(RESULT_MONEY).alias("revenue"))
-        )
-        # A payment batch can name an order with only null payments; keep it as paid-with-null.
-        touched_orders = new_orders.select("order_id").unionByName(new_paid.select("order_id"))
-        touched_customer_ids = (
-            new_records.select("customer_id")
-            .unionByName(all_orders.join(touched_orders, "order_id", "left_semi").select("customer_id"))
-        )
-        affected = (
-            new_records.select("customer_unique_id")
-            .unionByName(records.join(touched_customer_ids, "customer_id", "left_semi").select("customer_unique_id"))
-            .distinct()
-        )
-        affected_records = records.join(affected, "customer_unique_id", "left_semi")
-        recomputed_orders = (
-            affected_records.join(all_orders, "customer_id", "inner")
-            .join(paid, "order_id", "left")
-            .groupBy("customer_unique_id")
-            .agg(F.count_distinct("order_id").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
-        )
-        recomputed = affected.join(recomputed_orders, "customer_unique_id", "left").select(
-            "customer_unique_id",
-            F.col("total_orders").cast("long").alias("total_orders"),
-            F.col("total_revenue").cast(RESULT_MONEY).alias("total_revenue"),
-        )
-        summary = self.summary.join(affected, "customer_unique_id", "left_anti").unionByName(recomputed)
-        self.store.commit(
-            batch_id, {"records": records, "orders": all_orders, "paid": paid, "summary": summary}
-        )
+        rows = self.store.spark.createDataFrame([], LEVEL_DDL)
+        if orders is not None:
+            placed = orders.select(F.col("order_id").alias("id"), F.col("customer_id").alias("owner"), F.lit(1).cast("long").alias("orders"))
+            rows = rows.unionByName(placed, allowMissingColumns=True)
+        if payments is not None:
+            rows = rows.unionByName(payments.select(F.col("order_id").alias("id"), F.col("payment_value").alias("revenue")), allowMissingColumns=True)
+        changed = self._pass_up("orders", rows, once=True)
+        if customers is not None:
+            records = customers.select(F.col("customer_id").alias("id"), F.col("customer_unique_id").alias("owner"))
+            changed = changed.unionByName(records, allowMissingColumns=True)
+        self._pass_up("people", self._pass_up("records", changed))
+        self.store.commit(batch_id)
         return True
+
+    def _pass_up(self, name: str, changes: DataFrame, once: bool = False) -> DataFrame:
+        """Add changes to a level and return what its rows pass on to their owners.
+
+        With ``once`` a row counts as one order however often it arrives.
+        """
+        sums = changes.where("id is not null").groupBy("id").agg(
+            F.max("owner").alias("to"), F.coalesce(F.max("orders") if once else F.sum("orders"), F.lit(0)).alias("more"), F.sum("revenue").cast(RESULT_MONEY).alias("paid")
+        )
+
+        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+            both = old.drop("new_orders", "new_revenue").join(new, "id", "full")
+            more = F.coalesce("more", F.lit(0))
+            more = F.greatest(more - F.coalesce("orders", F.lit(0)), F.lit(0)) if once else more
+            orders, revenue = F.coalesce("orders", F.lit(0)) + more, added("revenue", "paid")
+            changed, arrived = F.col("more").isNotNull(), F.col("owner").isNull()
+            return both.select(
+                "id", F.coalesce("owner", "to").alias("owner"), orders.alias("orders"), revenue.cast(RESULT_MONEY).alias("revenue"),
+                F.when(changed, F.when(arrived, orders).otherwise(more)).alias("new_orders"),
+                F.when(changed, F.when(arrived, revenue).otherwise(F.col("paid"))).cast(RESULT_MONEY).alias("new_revenue"),
+            )
+
+        written = self.store.merge(name, sums, merged).where("owner is not null and new_orders is not null")
+        none = F.lit(None).cast("string").alias("owner")
+        return written.select(F.col("owner").alias("id"), none, F.col("new_orders").alias("orders"), F.col("new_revenue").alias("revenue"))

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions import month_start
 from orderlens.sources.merge import BatchStore
@@ -16,83 +11,67 @@ from orderlens.sources.schemas import SCHEMAS
 from orderlens.streaming.common import read_stream, run_until_caught_up, store_batches
 
 CELLS_DDL = "cohort_month date, month_number int, active_customers bigint"
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("cohort_index", T.IntegerType()),
-        T.StructField("month_number", T.IntegerType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType([T.StructField("months", T.ArrayType(T.IntegerType()))])
-
-
-def cell_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per person: remember their active months and emit the cell changes new months cause.
-
-    Months are integers (year * 12 + month - 1). If the earliest month stays the same,
-    each new month adds one person to one cell. If a late order brings an earlier month,
-    the person leaves every old cell and enters every cell under the new cohort.
+# Months are counted from year 0, in order; ``before`` are those known before the last batch that changed the person.
+PEOPLE_DDL = "customer_unique_id string, months array<int>, before array<int>"
+
+
+def with_new_months(people: DataFrame, active: DataFrame) -> DataFrame:
+    """People with the months of ``active`` (customer_unique_id, months) added; ``before`` is null for all others."""
+    both = people.drop("before").join(active.withColumnRenamed("months", "new"), "customer_unique_id", "full")
+    none = F.array().cast("array<int>")
+    known = F.coalesce("months", none)
+    return both.select("customer_unique_id", F.array_sort(F.array_union(known, F.coalesce("new", none))).alias("months"), F.when(F.col("new").isNotNull(), known).alias("before"))
+
+
+def cell_changes(people: DataFrame) -> DataFrame:
+    """What changed people do to the cells: they leave the old ones and enter the new ones.
+
+    A cell that a person both leaves and enters adds up to no change.
     """
-    old = sorted(state.get[0]) if state.exists else []
-    months = set(old)
-    for batch in batches:
-        months.update(int(v) for v in batch["month_index"].unique())
-    new = sorted(months)
-    if new == old:
-        return
-    state.update((new,))
-    cohort = new[0]
-    if old and old[0] == cohort:
-        rows = [(cohort, m - cohort, 1) for m in new if m not in set(old)]
-    else:
-        rows = [(old[0], m - old[0], -1) for m in old] if old else []
-        rows += [(cohort, m - cohort, 1) for m in new]
-    yield pd.DataFrame(rows, columns=["cohort_index", "month_number", "delta"])
+    changed = people.where("before is not null")
+
+    def placed(months: str, change: int) -> DataFrame:
+        cells = changed.select(F.get(months, F.lit(0)).alias("cohort"), F.explode(months).alias("month"))
+        return cells.groupBy("cohort", "month").agg((change * F.count(F.lit(1))).alias("active_customers"))
+
+    cells = placed("before", -1).unionByName(placed("months", 1))
+    return cells.select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("month_number"),
+        "active_customers",
+    )
+
+
+def _added(cells: DataFrame, changes: DataFrame) -> DataFrame:
+    sums = cells.unionByName(changes).groupBy("cohort_month", "month_number").agg(F.sum("active_customers").alias("active_customers"))
+    return sums.where("active_customers <> 0")
 
 
 def cohort_retention_stream(spark: SparkSession, orders_dir: str, customers: DataFrame, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream orders, attach each to its person, and keep the cohort cells in ``out_root/store`` current.
 
-    The per-person state holds only the set of calendar months the person was active in,
-    so it stays small however many orders a person places. Cell changes from each
-    micro-batch are added to the stored cells; cells that drop to zero disappear.
+    The store holds each person's active months, a short list however many orders they place, and
+    the cells. A micro-batch rewrites only the parts that hold its people, adds the change of
+    their cells, and counts once even if it is replayed. Cells that drop to zero disappear.
     """
-    people = customers.select("customer_id", "customer_unique_id")
     month = month_start("order_purchase_timestamp")
     active = (
         read_stream(spark, orders_dir, SCHEMAS["shop_orders"], files_per_trigger)
-        .join(people, "customer_id", "inner")
         .where(F.col("order_purchase_timestamp").isNotNull())
-        .select(
-            "customer_unique_id",
-            (F.year(month) * 12 + F.month(month) - 1).cast("int").alias("month_index"),
-        )
-    )
-    changes = active.groupBy("customer_unique_id").applyInPandasWithState(
-        cell_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .select("customer_unique_id", (F.year(month) * 12 + F.month(month) - 1).alias("month"))
+        .where("customer_unique_id is not null")
     )
-    store = BatchStore(spark, f"{out_root}/store", {"cells": spark.createDataFrame([], CELLS_DDL)})
-
-    def add_changes(batch: DataFrame) -> dict[str, DataFrame]:
-        idx = F.col("cohort_index")
-        delta = batch.select(
-            F.make_date(F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1)).alias("cohort_month"),
-            "month_number",
-            F.col("delta").alias("active_customers"),
-        )
-        cells = (
-            store.table("cells")
-            .unionByName(delta)
-            .groupBy("cohort_month", "month_number")
-            .agg(F.sum("active_customers").cast("long").alias("active_customers"))
-            .where(F.col("active_customers") != 0)
-        )
-        return {"cells": cells}
+    store = BatchStore(spark, f"{out_root}/store", {"people": PEOPLE_DDL, "cells": CELLS_DDL})
+
+    def merge(batch: DataFrame) -> None:
+        months = batch.groupBy("customer_unique_id").agg(F.collect_set("month").alias("months"))
+        people = store.merge("people", months, with_new_months)
+        store.merge("cells", cell_changes(people), _added)
 
     run_until_caught_up(
-        changes.writeStream.outputMode("append")
-        .foreachBatch(store_batches(store, "cohorts", add_changes))
+        active.writeStream.outputMode("append")
+        .foreachBatch(store_batches(store, "cohorts", merge))
         .option("checkpointLocation", f"{out_root}/_checkpoints/cohorts")
     )
-    store.reload()
     return store.table("cells")

@@ -32,36 +32,25 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
         raise RuntimeError(str(error))
 
 
-def store_batches(store: BatchStore, prefix: str, merge: Callable[[DataFrame], dict[str, DataFrame]]):
+def store_batches(store: BatchStore, prefix: str, merge: Callable[[DataFrame], None]):
     """A ``foreachBatch`` function that merges each micro-batch into ``store`` exactly once.
 
-    The micro-batch's epoch id is the batch identity: an epoch replayed after a failure
-    finds its id in the store's ledger and is skipped.
+    ``merge`` writes the parts that the batch changes. The micro-batch's epoch id is the batch
+    identity: an epoch replayed after a failure finds that it was merged and is skipped.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"{prefix}-{epoch_id}"
-        store.reload()
-        if batch_id in store.applied:
-            return
-        # The micro-batch feeds several reads of the merge; keep it instead of recomputing.
-        batch.persist()
-        try:
-            store.commit(batch_id, merge(batch))
-        finally:
-            batch.unpersist()
+        if not store.is_applied(batch_id):
+            merge(batch)
+            store.commit(batch_id)
 
     return apply
 
 
-def null_safe_upsert(current: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """Replace the rows of ``current`` whose ``key`` appears in ``changed`` (null matches null)."""
+def replaced(current: DataFrame, changed: DataFrame) -> DataFrame:
+    """Replace the rows of ``current`` whose first column appears in ``changed`` (null matches null)."""
+    key = current.columns[0]
     keys = changed.select(F.col(key).alias("_changed_key")).distinct()
     kept = current.join(keys, F.col(key).eqNullSafe(F.col("_changed_key")), "left_anti")
     return kept.unionByName(changed.select(*current.columns))
-
-
-def null_safe_add(current: DataFrame, delta: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Add ``delta``'s values into ``current`` per ``key``; a sum is null only when all parts are."""
-    both = current.select(key, *values).unionByName(delta.select(key, *values))
-    return both.groupBy(key).agg(*[F.sum(v).cast(current.schema[v].dataType).alias(v) for v in values])

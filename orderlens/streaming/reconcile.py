@@ -20,8 +20,9 @@ def payments_stream_reconcile(spark: SparkSession, items_dir: str, payments_dir:
 
     Both streams feed one aggregation by ``order_id`` whose state holds each order's
     running line total, payment total and row counts. Each micro-batch emits the orders it
-    changed; those orders are re-judged and replace their previous entry in the mismatch
-    table, so an order can enter and later leave the list.
+    changed; those orders are judged again and replace their previous entry in the mismatch
+    table, of which only the parts that hold such orders are rewritten. An order can enter and
+    later leave the list.
     """
     money = "decimal(19,2)"
     lines = read_stream(spark, items_dir, SCHEMAS["order_items"], files_per_trigger).select(
@@ -49,27 +50,23 @@ def payments_stream_reconcile(spark: SparkSession, items_dir: str, payments_dir:
             F.sum("payment_rows").alias("p"),
         )
     )
-    store = BatchStore(spark, f"{out_root}/store", {"mismatches": spark.createDataFrame([], MISMATCH_DDL)})
+    store = BatchStore(spark, f"{out_root}/store", {"mismatches": MISMATCH_DDL})
 
-    def merge(changed: DataFrame) -> dict[str, DataFrame]:
+    def judged(current: DataFrame, changed: DataFrame) -> DataFrame:
         both = (F.col("n") > 0) & (F.col("p") > 0) & F.col("it").isNotNull() & F.col("pt").isNotNull()
-        judged = changed.select(
+        new = changed.where(both & (F.round("it", 2) != F.round("pt", 2))).select(
             "order_id",
             F.col("it").cast(RESULT_MONEY).alias("total_order_value"),
             F.col("pt").cast(RESULT_MONEY).alias("total_payment_value"),
             (F.col("pt") - F.col("it")).cast(RESULT_MONEY).alias("difference"),
-            (both & (F.round("it", 2) != F.round("pt", 2))).alias("mismatch"),
         )
-        current = store.table("mismatches").join(changed.select("order_id"), "order_id", "left_anti")
-        new = judged.where(F.col("mismatch")).drop("mismatch")
-        return {"mismatches": current.unionByName(new)}
+        return current.join(changed.select("order_id"), "order_id", "left_anti").unionByName(new)
 
     run_until_caught_up(
         totals.writeStream.outputMode("update")
-        .foreachBatch(store_batches(store, "reconcile", merge))
+        .foreachBatch(store_batches(store, "reconcile", lambda changed: store.merge("mismatches", changed, judged)))
         .option("checkpointLocation", f"{out_root}/_checkpoints/totals")
     )
-    store.reload()
     return store.table("mismatches")
 
 

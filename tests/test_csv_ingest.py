@@ -6,7 +6,7 @@ import os
 import tempfile
 from decimal import Decimal
 
-from orderlens.sources.csv_ingest import ingest_csv
+from orderlens.sources.csv_ingest import ingest_csv, loaded_rows, read_text_table, rejected_rows
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -50,16 +50,16 @@ def test_ingest_types_and_rejects(spark):
         "rows_rejected": 2,
     }
     assert report["shop_orders"]["rows_loaded"] == 1
-    loaded = spark.read.parquet(os.path.join(out, "order_items"))
+    loaded = loaded_rows(spark, "order_items", out)
     assert loaded.columns == ["order_id", "product_id", "price", "freight_value"]
     rows = sorted((tuple(r) for r in loaded.collect() if r["order_id"]), key=str)
     assert rows == sorted(
         [("o1", "p1", Decimal("10.00"), None), ("o1", "p1", Decimal("10.00"), Decimal("1.50"))], key=str
     )
-    rejected = spark.read.parquet(os.path.join(out, "_rejected", "order_items"))
-    failed = sorted(tuple(r["failed_columns"]) for r in rejected.collect())
-    assert failed == [("price",), ("price",)]
-    kept = spark.read.parquet(os.path.join(out, "shop_orders")).first()
+    rejected = rejected_rows(spark, "order_items", out)
+    failed = sorted((r["raw_price"], tuple(r["failed_columns"])) for r in rejected.collect())
+    assert failed == [("10.005", ("price",)), ("abc", ("price",))]
+    kept = loaded_rows(spark, "shop_orders", out).first()
     assert kept["order_status"] == "delivered "
 
 
@@ -76,7 +76,28 @@ def test_quoted_line_breaks_and_quotes(spark):
     )
     report = ingest_csv(spark, {"order_reviews": reviews}, os.path.join(folder, "loaded")).first()
     assert (report["rows_loaded"], report["rows_rejected"]) == (3, 0)
-    rows = spark.read.parquet(os.path.join(folder, "loaded", "order_reviews")).orderBy("review_id").collect()
+    rows = loaded_rows(spark, "order_reviews", os.path.join(folder, "loaded")).orderBy("review_id").collect()
     assert [(r["review_id"], r["order_id"], r["review_score"], r["review_creation_date"].day) for r in rows] == [
         ("r1", "o1", 2, 1), ("r2", "o2", 5, 2), ("r3", "o3", 4, 3)
     ]
+
+
+def test_plain_files_are_shared_by_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = "".join(f"o{i},{i}.25\n" for i in range(300_000))
+    path = _write(folder, "order_payments.csv", "order_id,payment_value\n" + rows)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        assert read_text_table(spark, path).rdd.getNumPartitions() == 1
+        assert read_text_table(spark, path, plain=True).rdd.getNumPartitions() > 2
+        report = ingest_csv(spark, {"order_payments": path}, os.path.join(folder, "loaded"), plain=["order_payments"]).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert tuple(report) == ("order_payments", 300_000, 300_000, 0)
+
+
+def test_a_file_without_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = _write(folder, "order_payments.csv", "order_id,payment_value\n")
+    assert tuple(ingest_csv(spark, {"order_payments": path}, folder).first()) == ("order_payments", 0, 0, 0)

@@ -61,3 +61,38 @@ def test_customer_summary_children_before_parents(spark):
     assert not store.merge("pay", payments=frame(spark, "order_payments", [("o1", D("7.00"))]))
     _, got = spark_rows(store.summary)
     assert got == [("u1", D(2), D("10")), ("u2", None, None)]
+
+
+def test_a_small_batch_leaves_other_parts_alone(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = OrderTotalsStore(spark, root, parts=8)
+    store.merge("all", None, frame(spark, "order_payments", [(f"o{i}", D("1.00")) for i in range(200)]))
+
+    def files():
+        return set(store.totals.inputFiles())
+
+    before = files()
+    assert len(before) == 8
+    store.merge("one", None, frame(spark, "order_payments", [("o7", D("2.00"))]))
+    assert len(files()) == 8 and len(files() - before) == 1
+    # A batch of rows without an order changes nothing and still counts as merged.
+    after = files()
+    assert store.merge("none", None, frame(spark, "order_payments", [(None, D("2.00"))])) and files() == after
+    again = OrderTotalsStore(spark, root)
+    assert all(again.store.is_applied(b) for b in ("all", "one", "none")) and not again.store.is_applied("other")
+    assert {r.order_id: r.total_payment_value for r in again.totals.where("order_id in ('o7', 'o8')").collect()} == {"o7": D("3.00"), "o8": D("1.00")}
+
+
+def test_an_interrupted_batch_is_merged_when_it_comes_again(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    payments = frame(spark, "order_payments", [("o1", D("1.00"))])
+    store = OrderTotalsStore(spark, root)
+    store.merge("first", None, payments)
+    # Its parts are written, but the job ends before the commit.
+    store.store.merge("order_totals", payments.selectExpr("order_id", "cast(null as decimal(38,2)) total_order_value", "cast(9 as decimal(38,2)) total_payment_value"), lambda old, new: new)
+    again = OrderTotalsStore(spark, root)
+    assert again.totals.first().total_payment_value == D("1.00")
+    for batch in range(5):
+        assert again.merge(f"b{batch}", None, payments)
+    assert OrderTotalsStore(spark, root).store._version == 6 and not again.merge("b1", None, payments)
+    assert OrderTotalsStore(spark, root).totals.first().total_payment_value == D("6.00")

@@ -1,57 +1,30 @@
-"""The per-person cohort state of the streaming cohort job, exercised without a stream."""
+"""The people and cells of the streaming cohort job, exercised without a stream."""
 
 from __future__ import annotations
 
-import pandas as pd
-
-from orderlens.streaming.cohorts import cell_changes
-
-
-class FakeState:
-    """Stands in for Spark's per-key state holder."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def run(state, months):
-    out = list(cell_changes(("u1",), iter([pd.DataFrame({"month_index": months})]), state))
-    if not out:
-        return []
-    return sorted(map(tuple, out[0].itertuples(index=False)))
-
-
-def test_new_months_add_cells_then_a_late_order_restates():
-    state = FakeState()
-    assert run(state, [100, 100, 102]) == [(100, 0, 1), (100, 2, 1)]
-    # A repeat of known months changes nothing.
-    assert run(state, [102]) == []
-    # A later month under the same cohort adds one cell.
-    assert run(state, [103]) == [(100, 3, 1)]
-    # A late order with an earlier month moves the cohort: old cells leave, new ones enter.
-    assert run(state, [99]) == sorted(
-        [(100, 0, -1), (100, 2, -1), (100, 3, -1), (99, 0, 1), (99, 1, 1), (99, 3, 1), (99, 4, 1)]
-    )
-    assert state.get == ([99, 100, 102, 103],)
-
-
-def test_sum_of_changes_equals_final_cells():
-    state = FakeState()
-    totals: dict = {}
-    for batch in ([105, 107], [104], [107, 108], [101]):
-        for cohort, offset, delta in run(state, batch):
-            totals[(cohort, offset)] = totals.get((cohort, offset), 0) + delta
-    cells = {k for k, v in totals.items() if v}
-    assert cells == {(101, m - 101) for m in (101, 104, 105, 107, 108)}
-    assert all(v == 1 for k, v in totals.items() if v)
+from orderlens.streaming.cohorts import PEOPLE_DDL, cell_changes, with_new_months
+
+
+def run(spark, people, months):
+    active = spark.createDataFrame([("u1", months)], "customer_unique_id string, months array<int>")
+    people = with_new_months(people, active)
+    changes = {}
+    for r in cell_changes(people).collect():
+        cell = (r.cohort_month.year * 12 + r.cohort_month.month - 1, r.month_number)
+        changes[cell] = changes.get(cell, 0) + r.active_customers
+    return people, {cell: n for cell, n in changes.items() if n}
+
+
+def test_new_months_add_cells_then_a_late_order_restates(spark):
+    people = spark.createDataFrame([("u0", [24100], [24100])], PEOPLE_DDL)
+    people, changes = run(spark, people, [24100, 24102])
+    assert changes == {(24100, 0): 1, (24100, 2): 1}
+    # Known months change nothing, and a later month adds one cell.
+    people, changes = run(spark, people, [24102])
+    assert changes == {}
+    people, changes = run(spark, people, [24103])
+    assert changes == {(24100, 3): 1}
+    # An earlier month moves the person to another cohort: old cells lose them, new ones gain them.
+    people, changes = run(spark, people, [24099])
+    assert changes == {(24100, 0): -1, (24100, 2): -1, (24100, 3): -1, (24099, 0): 1, (24099, 1): 1, (24099, 3): 1, (24099, 4): 1}
+    assert {r.customer_unique_id: r.months for r in people.collect()} == {"u0": [24100], "u1": [24099, 24100, 24102, 24103]}

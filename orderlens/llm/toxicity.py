@@ -55,47 +55,57 @@ def _text_words(column: pa.Array, vocabulary: np.ndarray | None = None) -> Itera
         yield block.first, block.stop, text[new], hashes[new]
 
 
+def _word_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words in order, next to the batch's first column."""
+    for batch in batches:
+        for first, stop, text, hashes in _text_words(batch.column(1)):
+            bounds = np.searchsorted(text, np.arange(stop - first + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, stop - first), lists], names=["toxic", "words"])
+
+
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a block hold each word."""
+    for batch in batches:
+        for _, _, _, hashes in _text_words(batch.column(0)):
+            found, texts = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(texts)], names=["word", "texts"])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) as unlabelled text and the rows of ``labels`` (doc_id, toxic).
 
-    Labelled rows give the toxic examples and the share of toxic documents. Samples are bounded
-    (``TOXIC_SAMPLE``, ``UNLABELLED_SAMPLE``) and chosen by hash. Null ids, texts and labels are
-    left out. Without any toxic example every score is 0.
+    Labelled rows give the toxic examples and the share of toxic documents. Words are chosen by their
+    counts in all texts; only the classifier is fitted on samples, which are bounded (``TOXIC_SAMPLE``,
+    ``UNLABELLED_SAMPLE``) and chosen by hash. Null ids, texts and labels are left out. Without any
+    toxic example every score is 0.
     """
+    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     known = labels.where("doc_id is not null and toxic is not null")
     counts = known.agg(F.count(F.lit(1)).alias("rows"), F.sum("toxic").alias("toxic")).first()
-    rows, toxic = counts["rows"], int(counts["toxic"] or 0)
+    labelled, toxic = counts["rows"], int(counts["toxic"] or 0)
     if not toxic:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
+        return nothing
     texts = docs.where("text is not null").select("doc_id", "text")
+    confirmed = texts.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    # Copies of a text say no more than one, so texts with the same words count once.
+    positive = stored(confirmed.select(F.lit(True).alias("toxic"), "text").mapInArrow(_word_lists, "toxic boolean, words array<long>").distinct(), "toxic_texts")
+    n_positive, n_texts = positive.count(), texts.count()
+    if not n_positive:
+        return nothing
+
+    often = positive.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= LEAST_TEXTS)
+    everywhere = texts.select("text").mapInArrow(_word_counts, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    expected = (F.col("texts") + 1) * n_positive / (n_texts + 1)
+    lifted = often.join(everywhere, "word").select("word", ((F.col("found") - expected) / F.sqrt(expected + 1)).alias("lift"))
+    top = lifted.where(F.col("lift") >= LEAST_LIFT).orderBy(F.desc("lift"), "word").limit(VOCABULARY)
+    vocabulary = np.sort(np.array([row["word"] for row in top.collect()], np.int64).view(np.uint64))
 
-    def some(df: DataFrame, most: int, of: int) -> DataFrame:
-        return df.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(of, 1))))
-
-    # The chosen labels are at most about TOXIC_SAMPLE ids.
-    confirmed = some(known.where("toxic = 1"), TOXIC_SAMPLE, toxic).select("doc_id").distinct()
-    positive = texts.join(F.broadcast(confirmed), "doc_id", "left_semi").select(F.lit(True).alias("toxic"), "text")
-    unlabelled = some(texts, UNLABELLED_SAMPLE, texts.count()).select(F.lit(False).alias("toxic"), "text")
+    def some(df: DataFrame, by: str, most: int, of: int) -> DataFrame:
+        return df.where(F.pmod(F.xxhash64(by, F.lit(11)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(of, 1))))
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, stop, text, hashes in _text_words(batch.column(1)):
-                bounds = np.searchsorted(text, np.arange(stop - first + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, stop - first), lists], names=["toxic", "words"])
-
-    sample = positive.unionByName(unlabelled).mapInArrow(read, "toxic boolean, words array<long>")
-    # Word hashes are in order, and near copies mostly share the lowest three; one text of them stays.
-    sample = sample.groupBy("toxic", F.slice("words", 1, 3)).agg(F.min("words").alias("words")).select("toxic", "words")
-    sample = stored(sample, "toxicity_sample")
-    sizes = {row["toxic"]: row["rows"] for row in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    if len(sizes) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    expected = (F.count_if(~F.col("toxic")) + 1) * sizes[True] / (sizes[False] + 1)
-    found = F.count_if("toxic")
-    by_word = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(found.alias("texts"), ((found - expected) / F.sqrt(expected + 1)).alias("lift"))
-    top = by_word.where((F.col("texts") >= LEAST_TEXTS) & (F.col("lift") >= LEAST_LIFT)).orderBy(F.desc("lift"), "word").limit(VOCABULARY)
-    vocabulary = np.sort(np.array([row["word"] for row in top.collect()], np.int64).view(np.uint64))
+    unlabelled = some(texts, "doc_id", UNLABELLED_SAMPLE, n_texts).select(F.lit(False).alias("toxic"), "text").mapInArrow(_word_lists, "toxic boolean, words array<long>")
+    sample = some(positive, "words", TOXIC_SAMPLE, n_positive).unionByName(unlabelled.distinct())
     chosen = F.array_intersect("words", F.array(*[F.lit(int(w)) for w in vocabulary.view(np.int64)])) if len(vocabulary) else F.array().cast("array<long>")
     rows_by_kind = sample.select("toxic", chosen.alias("words")).toArrow()
     lists = rows_by_kind.column("words").combine_chunks()
@@ -104,7 +114,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     features[owner, np.searchsorted(vocabulary, lists.flatten().to_numpy().view(np.uint64))] = 1
     is_toxic = rows_by_kind.column("toxic").to_numpy()
-    weights, bias = fit_nonnegative(features[is_toxic], features[~is_toxic], toxic / rows)
+    if is_toxic.all() or not is_toxic.any():
+        return nothing
+    weights, bias = fit_nonnegative(features[is_toxic], features[~is_toxic], toxic / labelled)
     return ToxicityModel(vocabulary, weights, bias)
 
 

@@ -1,16 +1,19 @@
 """Quality rules whose cutoffs keep a promise: few good documents are rejected.
 
-Each rule rejects texts in which one measure is too high. A cutoff for it is tested on labelled
-documents, from loose to tight, with an exact binomial test that the rule rejects no more than a
-given share of good documents. Testing stops at the first cutoff that fails, so the order costs no
-confidence, and the allowed error is divided among all rules and strata. The promises then hold
-together with the chosen confidence. A stratum with too few labelled documents gets no cutoff.
+Each rule rejects texts in which one measure is too high. Rules are added one after another. A
+cutoff for the next one is tested on labelled documents, from loose to tight, with an exact binomial
+test that all rules together reject no more than a given share of a stratum's good documents. Testing stops at
+the first cutoff that fails, so the order costs no confidence. The allowed error is divided among
+strata, rules, and the choices that earlier rules could have made, so the promises hold together
+with the chosen confidence. A stratum with too few labelled documents gets no cutoff.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -103,27 +106,31 @@ def fit_cutoffs(counted: DataFrame, share: float = 0.01, error: float = 0.05) ->
     """Choose cutoffs per stratum and measure from labelled rows.
 
     ``counted`` has the columns of ``text_counts``, stratum, and quality (1: good). With confidence
-    1 - ``error``, no chosen rule rejects more than ``share`` of a stratum's good documents. Of the
-    cutoffs that pass, the loosest is taken that rejects the most bad documents less ten times the
-    share of good ones. Rows with a null quality are left out.
+    1 - ``error``, the chosen rules together reject no more than ``share`` of any stratum's good
+    documents. Of the cutoffs that pass, the loosest is taken that rejects the most bad documents
+    less ten times the share of good ones. Rows with a null quality are left out.
     """
-    tallies = [
-        F.count_if((F.col("quality") == label) & _above(name, cutoff)).alias(f"{name}_{i}_{label}")
-        for name in MEASURES for i, cutoff in enumerate(CUTOFFS) for label in (0, 1)
-    ]
-    rows = counted.where("quality is not null").groupBy("stratum").agg(*(F.count_if(F.col("quality") == k).alias(f"rows_{k}") for k in (0, 1)), *tallies).collect()
+    # How many of its cutoffs a measure exceeds, so a stratum has at most 16 ** 3 kinds of rows.
+    exceeded = [reduce(add, (_above(name, cutoff).cast("int") for cutoff in CUTOFFS)).alias(name) for name in MEASURES]
+    kinds = counted.where("quality is not null").groupBy("stratum", (F.col("quality") == 1).alias("good"), *exceeded).agg(F.count(F.lit(1)).alias("rows")).collect()
+    strata = {row["stratum"] for row in kinds}
     chosen = {}
-    for row in rows:
-        limit = most_rejections(row["rows_1"], share, error / (len(rows) * len(MEASURES)))
-        for name in MEASURES:
-            gain = 0.0
+    for stratum in strata:
+        rows = [row for row in kinds if row["stratum"] == stratum]
+        good, n = np.array([row["good"] for row in rows]), np.array([row["rows"] for row in rows])
+        totals = {label: max(int(n[good == label].sum()), 1) for label in (False, True)}
+        rejected, gain = np.zeros(len(rows), bool), 0.0
+        for place, name in enumerate(MEASURES):
+            earlier = (len(CUTOFFS) + 1) ** place
+            limit = most_rejections(int(n[good].sum()), share, error / (len(strata) * len(MEASURES) * earlier))
+            level, before = np.array([row[name] for row in rows]), rejected
             for i, cutoff in enumerate(CUTOFFS):
-                bad, good = row[f"{name}_{i}_0"], row[f"{name}_{i}_1"]
-                if good > limit:
+                hit = before | (level >= len(CUTOFFS) - i)
+                if n[hit & good].sum() > limit:
                     break
-                value = bad / max(row["rows_0"], 1) - 10 * good / max(row["rows_1"], 1)
+                value = n[hit & ~good].sum() / totals[False] - 10 * n[hit & good].sum() / totals[True]
                 if value > gain:
-                    gain, chosen[row["stratum"], name] = value, cutoff
+                    gain, rejected, chosen[stratum, name] = value, hit, cutoff
     return chosen
 
 

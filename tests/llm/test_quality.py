@@ -53,3 +53,16 @@ def test_cutoffs_keep_good_documents(spark):
     assert {stratum for stratum, _ in cutoffs} == {"s"} and ("s", "symbols") in cutoffs
     kept = quality.judged(counted, cutoffs).groupBy("stratum", "quality").agg(F.avg(F.col("kept").cast("int")).alias("share"))
     assert {(r.stratum, r.quality): r.share for r in kept.collect() if r.stratum} == {("s", 0): 0.0, ("s", 1): 1.0}
+
+
+def test_all_rules_together_keep_their_promise(spark):
+    # Each measure is high in 0.8 % of good rows, always others, so no two rules may be used.
+    def row(i: int, kind: int, quality: int) -> tuple:
+        return ("s", quality, 1000, 5000, 2000 if kind == 0 else 0, 500 if kind == 1 else 0, 500 if kind == 2 else 0, i)
+
+    good = [row(i, i % 125, 1) for i in range(20_000)]
+    bad = [row(i, i % 3, 0) for i in range(900)]
+    counted = spark.createDataFrame([*good, *bad], "stratum string, quality int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, id long")
+    cutoffs = quality.fit_cutoffs(counted)
+    kept = quality.judged(counted, cutoffs).where("quality = 1").agg(F.avg((~F.col("kept")).cast("int"))).first()[0]
+    assert len(cutoffs) == 1 and 0 < kept <= 0.01

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import LETTERS, text_blocks, words
@@ -23,6 +23,7 @@ from .steps import stored
 TOXIC_SAMPLE = 4000
 UNLABELLED_SAMPLE = 12000
 VOCABULARY = 256
+ID_BUCKETS = 1 << 18
 # A word counts if at least so many toxic texts hold it, and that number is so many standard
 # deviations above one more than its frequency in unlabelled text gives.
 LEAST_TEXTS, LEAST_LIFT = 4, 4.0
@@ -72,6 +73,10 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(texts)], names=["word", "texts"])
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) as unlabelled text and the rows of ``labels`` (doc_id, toxic).
 
@@ -87,7 +92,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not toxic:
         return nothing
     texts = docs.where("text is not null").select("doc_id", "text")
-    confirmed = texts.join(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    ids = known.where("toxic = 1").select("doc_id", _bucket()).distinct()
+    # The ids' buckets are few enough to send everywhere, and keep most other texts out of the shuffle.
+    likely = texts.withColumn("bucket", _bucket()).join(F.broadcast(ids.select("bucket").distinct()), "bucket", "left_semi")
+    confirmed = likely.join(ids, "doc_id", "left_semi")
     # Copies of a text say no more than one, so texts with the same words count once.
     positive = stored(confirmed.select(F.lit(True).alias("toxic"), "text").mapInArrow(_word_lists, "toxic boolean, words array<long>").distinct(), "toxic_texts")
     n_positive, n_texts = positive.count(), texts.count()

@@ -21,7 +21,9 @@ from .steps import stored
 TITLES_MALE = "Mr|Mister|Sir|Herr|Señor|Sr|Don|Monsieur|Господин|Κύριος"
 TITLES_FEMALE = "Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Señorita|Doña|Madame|Mme|Mlle|Госпожа|Κυρία"
 TITLES_OPEN = "Dr|Doctor|Doktor|Docteur|Prof|Professor|Доктор"
-TITLE = rf"(?<!\p{{L}})(?:{TITLES_MALE}|{TITLES_FEMALE}|{TITLES_OPEN})\.? "
+TITLES = f"{TITLES_MALE}|{TITLES_FEMALE}|{TITLES_OPEN}"
+# The patterns look for a possible first character before anything that takes longer.
+TITLE = rf"(?=[{''.join(sorted({title[0] for title in TITLES.split('|')}))}])(?<!\p{{L}})(?:{TITLES})\.? "
 NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*"
 NAMED = rf"(?:{TITLE})+{NAME}(?: {NAME})?"
 HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
@@ -31,12 +33,12 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     # Eight groups, or fewer around a double colon of which the first holds a digit.
-    "ip6": rf"(?<![\w:])(?:{HEX_GROUPS}{{7}}|(?=[A-Fa-f]*\d){HEX_GROUPS}{{0,5}}::(?:{HEX_GROUPS}{{0,5}})?)(?![\w:])",
-    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "ip6": rf"(?=[0-9A-Fa-f]{{1,4}}:)(?<![\w:])(?:{HEX_GROUPS}{{7}}|(?=[A-Fa-f]*\d){HEX_GROUPS}{{0,5}}::(?:{HEX_GROUPS}{{0,5}})?)(?![\w:])",
+    "iban": r"(?=[A-Z]{2}\d)(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
     # With a calling code, in groups of three, three and four, or from a trunk zero with nine to twelve digits.
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
-    r"|(?<![\w.,+-])0(?=\d(?:[ /-]?\d){7,10}(?![ /-]?\d|\w))\d{1,4}[ /-]?\d{2,8}(?:[ -]?\d{2,4}){0,4}(?!\w)",
+    r"|(?=0\d)(?<![\w.,+-])0(?=\d(?:[ /-]?\d){7,10}(?![ /-]?\d|\w))\d{1,4}[ /-]?\d{2,8}(?:[ -]?\d{2,4}){0,4}(?!\w)",
     "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "access_key": r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
@@ -202,9 +204,10 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     put = each.join(drawn, ["kind", "known"]).withColumn("written", _written(F.col("kind"), F.col("entity"), F.col("surrogate")))
     lists = put.groupBy("h1", "h2").agg(F.array_sort(F.collect_list(F.struct("place", "written"))).alias("_put"))
     lists = lists.join(texts.select("h1", "h2", F.col("pattern").alias("_pattern")), ["h1", "h2"])
-    # Stored, so that the copies of one text can be split among tasks in the last join.
+    # Stored, so that the last join can split the copies of one text among tasks. The lists grow with
+    # the documents, so they are merged with them at every size.
     lists = stored(lists.withColumnsRenamed({"h1": "_h1", "h2": "_h2"}), "surrogate_lists")
-    joined = docs.join(lists, (own[0] == F.col("_h1")) & (own[1] == F.col("_h2")), "left")
+    joined = docs.join(lists.hint("merge"), (own[0] == F.col("_h1")) & (own[1] == F.col("_h2")), "left")
     parts = F.transform(F.split(docs["text"], F.col("_pattern")), lambda part, i: F.concat(part, F.coalesce(F.get("_put", i)["written"], F.lit(""))))
     text = F.when(F.col("_put").isNull(), docs["text"]).otherwise(F.array_join(parts, ""))
     return joined.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_start, round_ratio
@@ -41,13 +41,10 @@ def cohort_retention(m: Model) -> DataFrame:
 def cohort_retention_rates(m: Model) -> DataFrame:
     """The retention matrix with each cell's share of its cohort, rounded to cents."""
     cells = cohort_cells(person_months(order_people(m)))
-    sizes = cells.where(F.col("month_number") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size")
-    )
+    # Everyone is active in the first month of their cohort. A window sees a cohort's months.
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
     return (
-        cells.join(sizes, "cohort_month", "inner")
-        .withColumn(
-            "retention_percent", round_ratio("active_customers", "cohort_size", times=100)
-        )
+        cells.withColumn("cohort_size", size)
+        .withColumn("retention_percent", round_ratio("active_customers", "cohort_size", times=100))
         .orderBy("cohort_month", "month_number")
     )

@@ -21,6 +21,8 @@ from orderlens.functions import RESULT_MONEY, line_revenue, month_start, round_r
 from orderlens.operators.grains import (
     PERSON,
     category_lines,
+    order_people,
+    person_cells,
     person_revenue,
 )
 from orderlens.operators.skew import lookup_join
@@ -93,15 +95,17 @@ def _repeat_sum() -> F.Column:
 
 def state_kpis(m: Model) -> DataFrame:
     """People, repeat people, line revenue and lifetime-repeat line revenue per state."""
-    people = person_revenue(m, (STATE,)).where(F.col(PERSON).isNotNull() & (F.col("n_lines") > 0))
-    revenue = people.groupBy(STATE).agg(F.sum("revenue").alias("total_revenue"), _repeat_sum().alias("repeat_revenue"))
-    out = _null_safe_join(state_people(m), revenue, STATE)
-    return out.select(
-        STATE,
-        "total_customers",
-        "repeat_customers",
-        F.col("total_revenue").cast(RESULT_MONEY).alias("total_revenue"),
-        F.col("repeat_revenue").cast(RESULT_MONEY).alias("repeat_revenue"),
+    lines = m.items.select("order_id", line_revenue().alias("line_revenue"))
+    cells = person_cells(order_people(m), lines, (STATE,)).where(F.col(PERSON).isNotNull())
+    cells = cells.withColumn("lifetime", F.sum("n_orders").over(Window.partitionBy(PERSON)))
+    # People without an order count too, so each state's people are stacked below their orders.
+    people = m.customers.where(F.col(PERSON).isNotNull()).select(STATE, PERSON).distinct().select(STATE, F.lit(1).alias("person"))
+    repeaters = F.count_if(F.col("n_orders") > 1)
+    return cells.select(STATE, "revenue", "n_orders", "lifetime").unionByName(people, allowMissingColumns=True).groupBy(STATE).agg(
+        F.sum("person").alias("total_customers"),
+        F.nullif(repeaters, F.lit(0)).alias("repeat_customers"),
+        F.sum("revenue").cast(RESULT_MONEY).alias("total_revenue"),
+        F.sum(F.when(F.col("lifetime") > 1, F.col("revenue"))).cast(RESULT_MONEY).alias("repeat_revenue"),
     )
 
 

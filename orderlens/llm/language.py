@@ -171,8 +171,10 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score (cosine with the nearest centroid, 0 to 1) and rejected to every row.
 
     The whole text counts. A null text and one without a letter are ``und``, score 0, rejected; so
-    is every text if the model knows no language. All columns of ``docs`` stay as they are.
+    is every text if the model knows no language. All other columns of ``docs`` stay as they are; those
+    under the three names give way.
     """
+    docs = docs.drop("lang_pred", "score", "rejected")
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

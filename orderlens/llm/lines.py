@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.storage import stored
 from .blocks import whole_groups
-from .steps import stored
 
 SPACES = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -89,8 +89,10 @@ def repeated_lines(batch: pa.RecordBatch, min_docs: int, first: bool, last: bool
 def without_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """Rewrite ``text`` without the lines that ``keep_bitmaps`` drops; add n_lines and n_dropped.
 
-    All other columns pass through. A null or empty text is one empty line; a null stays null.
+    All other columns pass through; those under the two names give way. A null or empty text is one
+    empty line; a null stays null. ``doc_id`` has to be a whole number.
     """
+    docs = docs.drop("n_lines", "n_dropped")
     maps = keep_bitmaps(docs, min_docs, min_chars).select(
         F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("keep").alias("_keep")
     )

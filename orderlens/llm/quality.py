@@ -34,8 +34,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
     Adds n_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``), n_dup_lines (lines
     with a word that equal an earlier line) and n_repeat_words (words inside three-word windows
-    that occur more than once) to all columns of ``docs`` but text.
+    that occur more than once) to all columns of ``docs`` but text; those under the five names give way.
     """
+    docs = docs.drop(*COUNTS)
     place = docs.columns.index("text")
     names = [name for name in docs.columns if name != "text"]
 

@@ -53,9 +53,9 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     Takes doc_id, text and source. Returns doc_id, ticket, source, size (words of the text; 0 if
     null), source_size and target (of the source, in words) and copies, one row per input row. A
     ticket hashes ``seed``, doc_id and text and orders the queue, so reruns agree. Documents over a
-    hundredth of their source's target go to the front, so that the cut never falls on one of
-    them. Texts without words are taken 0 times. A null source is a source of its own, as is a
-    null doc_id a document.
+    hundredth of their source's target go to the front: a source that is cut takes them first, and
+    the cut falls on one of them only where they alone exceed the target. Texts without words are
+    taken 0 times. A null source is a source of its own, as is a null doc_id a document.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", _ticket(seed), F.col("source").cast("string"), size.alias("size")), "sizes")

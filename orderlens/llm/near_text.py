@@ -7,18 +7,22 @@ keep meeting and others part. A node that is small enough is compared exhaustive
 sketches; a larger one branches further. Documents that may be alike are then compared on their
 full sets, and links join documents into groups.
 
-Exact copies are folded into one representative first. A group that stays large, however deep
-it is branched, is cut into blocks and every pair of blocks is compared, so no link is given up.
+Exact copies are folded into one representative first. What stays large, be it a node that no
+branching divides or a group of documents that may be alike, is dealt into small blocks twice.
+That joins most of what belongs together, and each document travels twice. A second pass looks
+for links between documents that are not joined yet. It compares the largest joined set of a
+group with the rest, block by block, so no link is given up and a large set of near copies is
+never compared with itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.sources.storage import stored
@@ -30,6 +34,9 @@ from .components import components, spanning_forest
 TREES = 8
 LEVELS = 3
 NODE_ROWS = 1024
+# Texts compared with each other at a time, and how often a larger group is dealt into such blocks.
+BLOCK_ROWS = 128
+DEALS = 2
 SKETCH_BINS = 128
 # Over four standard errors of a similarity estimated from 128 bins.
 SKETCH_MARGIN = 0.15
@@ -51,8 +58,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     reps = filled.join(classes, of_class)
     reps = stored(reps.select("rep", classes["set_a"], classes["set_b"], "sketch", "nodes").dropDuplicates(["rep", "set_a", "set_b"]), "representatives")
 
-    maybe = components(_likely_links(reps, percent / 100 - SKETCH_MARGIN))
-    links = _checked_links(docs, maybe, shingle_words, percent)
+    links = _links(docs, reps, shingle_words, percent)
     # A repeated doc_id with different texts joins the classes of those texts.
     same = filled.join(classes, ["set_a", "set_b"]).where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     grouped = components(links.unionByName(same))
@@ -64,6 +70,61 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def _links(docs: DataFrame, reps: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links that join all representatives whose full shingle sets are similar enough."""
+    least = percent / 100 - SKETCH_MARGIN
+    likely, crowded = _likely_links(reps.withColumn("joined", F.col("rep")), least, _dealt_cells)
+    members = _members(likely)
+    links = stored(_checked_links(docs, _dealt_cells(members, F.lit(BLOCK_ROWS), ["rep"]), shingle_words, percent), "links")
+    # What fitted into one block has been compared whole.
+    partly = stored(members.where(F.col("rows") > BLOCK_ROWS).select("rep").union(crowded).distinct(), "members")
+    if partly.isEmpty():
+        return links
+    joined = components(links).toDF("id", "joined")
+    parts = reps.join(partly, "rep").join(joined, F.col("rep") == F.col("id"), "left")
+    parts = stored(parts.select("rep", "sketch", "nodes", F.coalesce("joined", "rep").alias("joined")), "parts")
+    likely, _ = _likely_links(parts, least, _crossed_cells)
+    between = _members(likely).join(parts.select("rep", "joined"), "rep")
+    # Blocks grow with the group, so that a text is sent to about 32 cells before they reach full size.
+    block = F.least(F.greatest(F.col("rows") / 32, F.lit(64)), F.lit(NODE_ROWS))
+    return links.unionByName(_checked_links(docs, _crossed_cells(between, block, ["rep"]), shingle_words, percent))
+
+
+def _members(links: DataFrame) -> DataFrame:
+    """The representatives that ``links`` join: rep, group and rows (of the group)."""
+    found = components(links)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
+    return stored(found.join(sizes, "component").select(F.col("id").alias("rep"), F.col("component").alias("group"), "rows"), "members")
+
+
+def _dealt_cells(members: DataFrame, block: Column, keep: list[str]) -> DataFrame:
+    """Deal each group into cells of about ``block`` rows: once if it fits into one, else ``DEALS`` times."""
+    blocks = F.ceil(F.col("rows") / block)
+    deals = F.sequence(F.lit(1), F.when(blocks > 1, DEALS).otherwise(1))
+    own = F.transform(deals, lambda deal: F.xxhash64("group", deal, F.pmod(F.xxhash64("rep", deal), blocks)))
+    return members.select(*keep, F.explode(own).alias("cell"))
+
+
+def _crossed_cells(members: DataFrame, block: Column, keep: list[str]) -> DataFrame:
+    """Deal each group into cells so that every two rows with different ``joined`` meet in one.
+
+    The rows of the group's largest joined set and the other rows are each cut into blocks. Every
+    block of the others meets every block of either kind.
+    """
+    sets = members.groupBy("group", "joined").agg(F.count(F.lit(1)).alias("size"))
+    sets = sets.groupBy(F.col("group").alias("_group")).agg(F.sum("size").alias("_rows"), F.max(F.struct("size", "joined")).alias("_main"))
+    rows = members.join(sets, F.col("group") == F.col("_group")).withColumn("_block", block)
+    mains = F.ceil(F.col("_main.size") / F.col("_block"))
+    others = F.ceil((F.col("_rows") - F.col("_main.size")) / F.col("_block"))
+    in_main = F.col("joined") == F.col("_main.joined")
+    own = F.pmod(F.xxhash64("rep", F.lit(5)), F.when(in_main, mains).otherwise(others)) + 1
+    rows = rows.withColumn("_own", own).withColumn("_mains", mains).withColumn("_others", F.when(others > 0, F.sequence(F.lit(1).cast("long"), others)))
+    of_main = F.transform("_others", lambda j: F.xxhash64("group", F.lit(0), "_own", j))
+    with_main = F.transform(F.sequence(F.lit(1).cast("long"), "_mains"), lambda i: F.xxhash64("group", F.lit(0), i, "_own"))
+    apart = F.transform(F.filter("_others", lambda j: j != F.col("_own")), lambda j: F.xxhash64("group", F.lit(1), F.least(j, "_own"), F.greatest(j, "_own")))
+    return rows.select(*keep, F.explode(F.when(in_main, of_main).otherwise(F.concat(with_main, apart))).alias("cell"))
+
+
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,10 +170,14 @@ def signature_columns(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     ]
 
 
-def _likely_links(reps: DataFrame, least: float) -> DataFrame:
-    """Links that join all representatives which a shared node's sketches call similar."""
+def _likely_links(reps: DataFrame, least: float, crowd_cells: Callable[[DataFrame, Column, list[str]], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Links that join all representatives which a shared node's sketches call similar.
+
+    Those with the same ``joined`` need no link between them. Nodes that stay large on the last
+    level are cut by ``crowd_cells``; their representatives (rep) are returned as well.
+    """
     trees = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("nodes", t * LEVELS + 1, LEVELS)))
-    walks = reps.select("rep", trees.alias("path"))
+    walks = reps.select(trees.alias("path"))
     large: list[DataFrame] = []
     for level in range(LEVELS):
         step = F.col("path")[level]
@@ -121,28 +186,35 @@ def _likely_links(reps: DataFrame, least: float) -> DataFrame:
         if large[-1].isEmpty():
             break
         walks = walks.join(large[-1], step == F.col(f"node{level}"), "left_semi")
-    left = reps.select("rep", "sketch", trees.alias("path"))
+    kept = ["rep", "joined", "sketch"]
+    left = reps.select(*kept, trees.alias("path"))
     cells = []
     for level, above in enumerate(large):
         step = F.col("path")[level]
         in_large = step == F.col(f"node{level}")
-        cells.append(left.join(above, in_large, "left_anti").select("rep", "sketch", step.alias("cell")))
+        cells.append(left.join(above, in_large, "left_anti").select(*kept, step.alias("cell")))
         left = left.join(above, in_large)
+    crowded = left.select("rep").limit(0)
     if len(large) == LEVELS:
-        cells.append(_paired_cells(left, F.col(f"node{LEVELS - 1}"), F.col(f"rows{LEVELS - 1}"), F.lit(NODE_ROWS), ["rep", "sketch"]))
+        left = left.select(*kept, F.col(f"node{LEVELS - 1}").alias("group"), F.col(f"rows{LEVELS - 1}").alias("rows"))
+        cells.append(crowd_cells(left, F.lit(NODE_ROWS), kept))
+        crowded = left.select("rep")
     cells = reduce(DataFrame.unionByName, cells)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            ids = batch.column("rep").to_numpy()
+            cell, ids, joined = (batch.column(name).to_numpy() for name in ("cell", "rep", "joined"))
             flat = b"".join(batch.column("sketch").to_pylist())
-            yield _as_links(*alike(batch.column("cell").to_numpy(), ids, np.frombuffer(flat, np.uint8).reshape(len(ids), -1), least))
+            yield _as_links(*alike(cell, ids, joined, np.frombuffer(flat, np.uint8).reshape(len(ids), -1), least))
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long"), crowded
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
 
+def alike(cells: np.ndarray, ids: np.ndarray, joined: np.ndarray, sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the ids whose sketches agree on ``least`` of their bins within a cell.
 
-def alike(cells: np.ndarray, ids: np.ndarray, sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the ids whose sketches agree on ``least`` of their bins within a cell."""
+    Pairs with equal ``joined`` are left out.
+    """
     starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
     ends = np.repeat(np.append(starts[1:], len(cells)), np.diff(np.append(starts, len(cells))))
     left, found_a, found_b, step = np.arange(len(cells)), [ids[:0]], [ids[:0]], 1
@@ -150,7 +222,8 @@ def alike(cells: np.ndarray, ids: np.ndarray, sketches: np.ndarray, least: float
         left = left[left + step < ends[left]]
         if not len(left):
             break
-        for part in np.array_split(left, len(left) // 50_000 + 1):
+        apart = left[joined[left] != joined[left + step]]
+        for part in np.array_split(apart, len(apart) // 50_000 + 1):
             a, b = sketches[part], sketches[part + step]
             same = np.count_nonzero((a == b) & (a != 0), axis=1)
             used = np.count_nonzero(a | b, axis=1)
@@ -161,30 +234,8 @@ def alike(cells: np.ndarray, ids: np.ndarray, sketches: np.ndarray, least: float
     return spanning_forest(np.concatenate(found_a), np.concatenate(found_b))
 
 
-def _paired_cells(df: DataFrame, group: F.Column, rows: F.Column, block: F.Column, keep: list[str]) -> DataFrame:
-    """Deal each group's rows into cells so that every two rows of a group meet in one.
-
-    A group of at most ``block`` rows is one cell. A larger one is cut into blocks by hash, and
-    each pair of blocks is a cell.
-    """
-    blocks = F.greatest(F.ceil(rows / block), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64("rep", F.lit(5)), F.col("_blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: (j != F.col("_own")) | (F.col("_blocks") == 1))
-    cells = F.transform(others, lambda j: F.xxhash64("_group", F.least(j, "_own"), F.greatest(j, "_own")))
-    return (
-        df.select(*keep, group.alias("_group"), blocks.alias("_blocks"))
-        .withColumn("_own", own)
-        .select(*keep, F.explode(cells).alias("cell"))
-    )
-
-
-def _checked_links(docs: DataFrame, maybe: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links between representatives of one likely group that hold on the full shingle sets."""
-    sizes = maybe.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
-    members = maybe.join(sizes, "component").select(F.col("id").alias("rep"), "component", "rows")
-    # Blocks grow with the group, so that a text is sent to about 32 cells before they reach full size.
-    block = F.least(F.greatest(F.col("rows") / 32, F.lit(64)), F.lit(NODE_ROWS))
-    cells = _paired_cells(members, F.col("component"), F.col("rows"), block, ["rep"])
+def _checked_links(docs: DataFrame, cells: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between representatives (rep) of one cell that hold on the full shingle sets."""
     whole = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
     # Merged at every size: the list of documents to compare grows with the corpus.
     placed = whole.join(cells.groupBy("rep").agg(F.collect_list("cell").alias("cells")).hint("merge"), "rep").select("rep", "text", F.explode("cells").alias("cell"))

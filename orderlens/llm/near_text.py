@@ -73,7 +73,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def _links(docs: DataFrame, reps: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links that join all representatives whose full shingle sets are similar enough."""
     least = percent / 100 - SKETCH_MARGIN
-    likely, crowded = _likely_links(reps.withColumn("joined", F.col("rep")), least, _dealt_cells)
+    likely, crowded = _likely_links(_walks(reps.withColumn("joined", F.col("rep"))), least, _dealt_cells)
     members = _members(likely)
     links = stored(_checked_links(docs, _dealt_cells(members, F.lit(BLOCK_ROWS), ["rep"]), shingle_words, percent), "links")
     # What fitted into one block has been compared whole.
@@ -83,7 +83,13 @@ def _links(docs: DataFrame, reps: DataFrame, shingle_words: int, percent: int) -
     joined = components(links).toDF("id", "joined")
     parts = reps.join(partly, "rep").join(joined, F.col("rep") == F.col("id"), "left")
     parts = stored(parts.select("rep", "sketch", "nodes", F.coalesce("joined", "rep").alias("joined")), "parts")
-    likely, _ = _likely_links(parts, least, _crossed_cells)
+    # A node whose members are all joined already has nothing left to find.
+    walks, start = _walks(parts), F.col("path")[0]
+    starts = walks.groupBy(start.alias("start")).agg(F.min("joined").alias("low"), F.max("joined").alias("high"))
+    walks = stored(walks.join(starts.where("low < high"), start == F.col("start"), "left_semi"), "walks")
+    if walks.isEmpty():
+        return links
+    likely, _ = _likely_links(walks, least, _crossed_cells)
     between = _members(likely).join(parts.select("rep", "joined"), "rep")
     # Blocks grow with the group, so that a text is sent to about 32 cells before they reach full size.
     block = F.least(F.greatest(F.col("rows") / 32, F.lit(64)), F.lit(NODE_ROWS))
@@ -170,14 +176,19 @@ def signature_columns(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     ]
 
 
-def _likely_links(reps: DataFrame, least: float, crowd_cells: Callable[[DataFrame, Column, list[str]], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _walks(reps: DataFrame) -> DataFrame:
+    """Each representative's path of nodes through every tree, one row per tree."""
+    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("nodes", t * LEVELS + 1, LEVELS))
+    return reps.select("rep", "joined", "sketch", F.explode(trees).alias("path"))
+
+
+def _likely_links(left: DataFrame, least: float, crowd_cells: Callable[[DataFrame, Column, list[str]], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Links that join all representatives which a shared node's sketches call similar.
 
     Those with the same ``joined`` need no link between them. Nodes that stay large on the last
     level are cut by ``crowd_cells``; their representatives (rep) are returned as well.
     """
-    trees = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("nodes", t * LEVELS + 1, LEVELS)))
-    walks = reps.select(trees.alias("path"))
+    walks = left.select("path")
     large: list[DataFrame] = []
     for level in range(LEVELS):
         step = F.col("path")[level]
@@ -187,16 +198,16 @@ def _likely_links(reps: DataFrame, least: float, crowd_cells: Callable[[DataFram
             break
         walks = walks.join(large[-1], step == F.col(f"node{level}"), "left_semi")
     kept = ["rep", "joined", "sketch"]
-    left = reps.select(*kept, trees.alias("path"))
     cells = []
     for level, above in enumerate(large):
         step = F.col("path")[level]
         in_large = step == F.col(f"node{level}")
         cells.append(left.join(above, in_large, "left_anti").select(*kept, step.alias("cell")))
-        left = left.join(above, in_large)
+        left = left.join(above, in_large, "left_semi")
     crowded = left.select("rep").limit(0)
     if len(large) == LEVELS:
-        left = left.select(*kept, F.col(f"node{LEVELS - 1}").alias("group"), F.col(f"rows{LEVELS - 1}").alias("rows"))
+        last = large[-1].toDF("group", "rows")
+        left = stored(left.join(last, F.col("path")[LEVELS - 1] == F.col("group")).select(*kept, "group", "rows"), "crowded")
         cells.append(crowd_cells(left, F.lit(NODE_ROWS), kept))
         crowded = left.select("rep")
     cells = reduce(DataFrame.unionByName, cells)

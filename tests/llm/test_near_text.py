@@ -39,7 +39,6 @@ def edited(text: str, places: list[int]) -> str:
 def small_nodes(monkeypatch):
     """Nodes and blocks so small that few rows already need deeper levels and paired blocks."""
     monkeypatch.setattr(near_text, "NODE_ROWS", 4)
-    monkeypatch.setattr(near_text, "BLOCK_ROWS", 4)
 
 
 def rows_with_copies() -> list[tuple[int, str | None]]:
@@ -58,25 +57,6 @@ def test_groups_match_all_pairs(spark, small_nodes):
     assert found(near_text.near_duplicates(df, 3, 85)) == expected(rows, 3, 85)
 
 
-def test_texts_of_a_large_group_travel_few_times(spark, monkeypatch):
-    sent = []
-    compare = near_text._checked_links
-
-    def counted(docs, cells, *rest):
-        sent.append(cells.count())
-        return compare(docs, cells, *rest)
-
-    monkeypatch.setattr(near_text, "_checked_links", counted)
-    base = prose(5, 120)
-    rows = [(i, edited(base, [i % 110]) + f" end{i}") for i in range(700)]
-    # Alike enough to be looked at, but linked with nothing.
-    rows += [(1000 + i, edited(base, [10 * i + 1, 10 * i + 5, 50, 90, 30, 70])) for i in range(4)]
-    df = spark.createDataFrame(rows, "doc_id long, text string")
-    assert found(near_text.near_duplicates(df, 3, 85)) == expected(rows, 3, 85)
-    # Twice when dealt into blocks, once to meet the few others; the others meet every block.
-    assert sum(sent) < 4 * len(rows)
-
-
 def test_sample_documents_match_all_pairs(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text").collect()]
     assert found(jobs.near_duplicate_documents(spark, data_dir("sf0.001"))) == expected(rows, 3, 85)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from orderlens.plans.quality import constraint_audit
 from orderlens.sources.constrained import LOAD_ORDER, constrained_load
 from orderlens.sources.model import Model
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.storage import LIBRARY_FOLDER, storage_root
 
 ROWS = {
     "customers": [("c1", "u1"), ("c1", "u2"), (None, "u3"), ("c2", None), ("c3", "u3")],
@@ -41,3 +44,18 @@ def test_rows_that_break_a_rule_are_set_aside(spark):
     assert rules["order_reviews"] == ["missing_parent"]
     kept = Model.from_frames({t: spark.table(f"kept_{t}") for t in LOAD_ORDER})
     assert constraint_audit(kept).where(F.col("violations") > 0).count() == 0
+
+
+def test_only_what_breaks_a_rule_is_stored_beside_the_tables(spark):
+    rows = {t: [] for t in LOAD_ORDER} | {
+        "customers": [(f"c{i}", f"u{i}") for i in range(50)] + [("c7", "u7")],
+        "shop_orders": [(f"o{i}", f"c{i}") for i in range(51)],
+    }
+    frames = {t: spark.createDataFrame([r + (None,) * (len(SCHEMAS[t].fields) - len(r)) for r in rs], SCHEMAS[t]) for t, rs in rows.items()}
+    folder = Path(storage_root(spark), LIBRARY_FOLDER)
+    before = set(folder.glob("*/*"))
+    counts = {r.table_name: (r.rows_kept, r.rows_rejected) for r in constrained_load(Model.from_frames(frames)).collect()}
+    assert counts["customers"] == (50, 1) and counts["shop_orders"] == (50, 1)
+    beside = [p for p in set(folder.glob("*/*")) - before if not p.parent.name.startswith(("kept_", "rejected_"))]
+    # The repeated key, its two rows, and the reference to a missing customer.
+    assert sum(spark.read.parquet(str(p)).count() for p in beside) == 4

@@ -109,10 +109,15 @@ def invalid_review_scores(m: Model, lo: int = 1, hi: int = 5) -> DataFrame:
 
 
 def _reviews_with_order_times(m: Model) -> DataFrame:
+    """Per review of a known order: when it was written, and when the order was picked up and delivered."""
+    return m.shared("review_times", lambda: _review_times(m))
+
+
+def _review_times(m: Model) -> DataFrame:
     orders = m.orders.select(
         "order_id", "order_delivered_carrier_date", "order_delivered_customer_date"
     )
-    return m.reviews.select("order_id", "review_creation_date").join(orders, "order_id", "inner")
+    return m.reviews.select("order_id", "review_creation_date").join(orders, "order_id", "inner").drop("order_id")
 
 
 def reviews_before_delivery(m: Model) -> DataFrame:

@@ -37,7 +37,7 @@ def order_totals(item_totals: DataFrame, payment_totals: DataFrame) -> DataFrame
 
 
 def _both_totals(m: Model) -> DataFrame:
-    return order_totals(item_order_totals(m.items), payment_order_totals(m.payments))
+    return m.shared("order_totals", lambda: order_totals(item_order_totals(m.items), payment_order_totals(m.payments)))
 
 
 def _rounded_mismatch() -> F.Column:
@@ -51,19 +51,12 @@ def fanout_mismatch_count(m: Model) -> DataFrame:
     the inflated sums are the true totals times p and times n. Computing them that way
     reproduces the naive result with no fan-out.
     """
-    items = m.items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(strict_line_value()).alias("item_total")
-    )
-    pays = m.payments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("p"), F.sum("payment_value").alias("payment_total")
-    )
     inflated = (
-        items.where(F.col("order_id").isNotNull())
-        .join(pays.where(F.col("order_id").isNotNull()), "order_id", "inner")
+        _both_totals(m)
         .join(m.orders.select("order_id"), "order_id", "left_semi")
         .select(
-            (F.col("item_total") * F.col("p")).alias("a"),
-            (F.col("payment_total") * F.col("n")).alias("b"),
+            (F.col("total_order_value") * F.col("n_payments")).alias("a"),
+            (F.col("total_payment_value") * F.col("n_lines")).alias("b"),
         )
     )
     return inflated.agg(

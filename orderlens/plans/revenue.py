@@ -39,9 +39,14 @@ def revenue_summary(m: Model) -> DataFrame:
 
 
 def _paid_orders_by_month(m: Model) -> DataFrame:
+    """Per paid order: its purchase month and the amount paid."""
+    return m.shared("paid_orders_by_month", lambda: _months_of_paid_orders(m))
+
+
+def _months_of_paid_orders(m: Model) -> DataFrame:
     paid = payment_order_totals(m.payments).where(F.col("order_id").isNotNull())
     months = m.orders.select("order_id", month_start("order_purchase_timestamp").alias("purchase_month"))
-    return paid.join(months, "order_id", "inner")
+    return paid.join(months, "order_id", "inner").select("purchase_month", "total_payment_value")
 
 
 def monthly_revenue(m: Model) -> DataFrame:

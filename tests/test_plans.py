@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -83,3 +84,12 @@ def test_repeat_revenue_joins_orders_once(m, scope):
     # Customers and lines meet the orders; no order is joined to its person's counts.
     text = plan_text(measures.month_line_stats(m, scope)).split("Initial Plan")[-1]
     assert len(re.findall(r"\w+Join ", text)) == 2
+
+
+def test_analyses_of_one_run_share_what_they_start_from(m):
+    run = replace(m, keeps_shared=True, cache={})
+    joined_once = (retention.spend_by_segment, retention.repeat_rate, revenue.monthly_revenue, reconcile.mismatch_gap, quality.early_review_lead_hours)
+    for build in joined_once:
+        assert "Join" in plan_text(build(m)) and "Join" not in plan_text(build(run))
+        assert build(run).collect() == build(m).collect()
+    assert build(run).inputFiles() == build(run).inputFiles()

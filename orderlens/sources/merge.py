@@ -98,6 +98,23 @@ class BatchStore:
         ``merged`` gets the present rows of these parts and ``changes``, and returns the rows
         that replace them. ``commit`` makes the new parts count.
         """
+        return self._rewrite(name, changes, lambda old, part: merged(old, changes).select("*", part).repartition("part"))
+
+    def merge_sums(self, name: str, changes: DataFrame, summed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``merge``, for new rows that come from grouping the present rows and the changes by key.
+
+        ``summed`` gets both in one frame, told apart by ``is_new``, and groups them by ``part`` and the key.
+        They are shuffled once, by part, and the groups are written where they are.
+        """
+
+        def rows(old: DataFrame, part: Column) -> DataFrame:
+            both = old.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+            return summed(both.select("*", part).repartition("part"))
+
+        return self._rewrite(name, changes, rows)
+
+    def _rewrite(self, name: str, changes: DataFrame, new_rows: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+        """Replace the parts that ``changes`` has keys for by ``new_rows``, which come with their part and dealt by it."""
         key = self.spark.createDataFrame([], self._ddl[name]).columns[0]
         part = F.pmod(F.xxhash64(key), F.lit(self._entry.parts)).cast("int").alias("part")
         old = self._entry.folders.get(name, {})
@@ -106,8 +123,9 @@ class BatchStore:
             # At most one row for each part.
             touched = [row["part"] for row in changes.select(part).distinct().collect()]
             folder = f"{self.root}/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
-            rows = merged(self._rows(name, old, touched), changes)
-            rows.select("*", part).repartition("part").write.partitionBy("part").parquet(folder)
+            rows = new_rows(self._rows(name, old, touched), part)
+            # Keys are most of a store; zstd halves hexadecimal ones, which snappy leaves as they are.
+            rows.write.partitionBy("part").option("compression", "zstd").parquet(folder)
         finally:
             changes.unpersist()
         schema = f"{self._ddl[name]}, part int"
@@ -158,13 +176,13 @@ class OrderTotalsStore:
             rows = rows.unionByName(items.select("order_id", strict_line_value().alias("total_order_value")), allowMissingColumns=True)
         if payments is not None:
             rows = rows.unionByName(payments.select("order_id", F.col("payment_value").alias("total_payment_value")), allowMissingColumns=True)
-        self.store.merge("order_totals", _totals(rows.where("order_id is not null")), lambda old, new: _totals(old.unionByName(new)))
+        self.store.merge_sums("order_totals", rows.where("order_id is not null"), _totals)
         self.store.commit(batch_id)
         return True
 
 
 def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id").agg(*[F.sum(c).cast(RESULT_MONEY).alias(c) for c in ("total_order_value", "total_payment_value")])
+    return rows.groupBy("part", "order_id").agg(*[F.sum(c).cast(RESULT_MONEY).alias(c) for c in ("total_order_value", "total_payment_value")])
 
 
 # --------------------------------------------------------------------------- person summary
@@ -211,22 +229,24 @@ class CustomerSummaryStore:
 
         With ``once`` a row counts as one order however often it arrives.
         """
-        sums = changes.where("id is not null").groupBy("id").agg(
-            F.max("owner").alias("to"), F.coalesce(F.max("orders") if once else F.sum("orders"), F.lit(0)).alias("more"), F.sum("revenue").cast(RESULT_MONEY).alias("paid")
-        )
-
-        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
-            both = old.drop("new_orders", "new_revenue").join(new, "id", "full")
-            more = F.coalesce("more", F.lit(0))
-            more = F.greatest(more - F.coalesce("orders", F.lit(0)), F.lit(0)) if once else more
-            orders, revenue = F.coalesce("orders", F.lit(0)) + more, added("revenue", "paid")
-            changed, arrived = F.col("more").isNotNull(), F.col("owner").isNull()
-            return both.select(
-                "id", F.coalesce("owner", "to").alias("owner"), orders.alias("orders"), revenue.cast(RESULT_MONEY).alias("revenue"),
-                F.when(changed, F.when(arrived, orders).otherwise(more)).alias("new_orders"),
-                F.when(changed, F.when(arrived, revenue).otherwise(F.col("paid"))).cast(RESULT_MONEY).alias("new_revenue"),
+
+        def summed(rows: DataFrame) -> DataFrame:
+            old, new = ~F.col("is_new"), F.col("is_new")
+            placed = F.max if once else F.sum
+            sums = rows.groupBy("part", "id").agg(
+                F.max(F.when(old, F.col("owner"))).alias("known"), F.max(F.when(new, F.col("owner"))).alias("to"),
+                F.coalesce(F.max(F.when(old, F.col("orders"))), F.lit(0)).alias("had"), F.coalesce(placed(F.when(new, F.col("orders"))), F.lit(0)).alias("more"),
+                F.sum(F.when(old, F.col("revenue"))).alias("before"), F.sum(F.when(new, F.col("revenue"))).alias("paid"), F.max("is_new").alias("changed"),
+            )
+            more = F.greatest(F.col("more") - F.col("had"), F.lit(0)) if once else F.col("more")
+            orders, revenue, arrived = F.col("had") + more, added("before", "paid"), F.col("known").isNull()
+            return sums.select(
+                "part", "id", F.coalesce("known", "to").alias("owner"), orders.alias("orders"), revenue.cast(RESULT_MONEY).alias("revenue"),
+                F.when(F.col("changed"), F.when(arrived, orders).otherwise(more)).alias("new_orders"),
+                F.when(F.col("changed"), F.when(arrived, revenue).otherwise(F.col("paid"))).cast(RESULT_MONEY).alias("new_revenue"),
             )
 
-        written = self.store.merge(name, sums, merged).where("owner is not null and new_orders is not null")
+        changes = changes.select("id", "owner", "orders", "revenue").where("id is not null")
+        written = self.store.merge_sums(name, changes, summed).where("owner is not null and new_orders is not null")
         none = F.lit(None).cast("string").alias("owner")
         return written.select(F.col("owner").alias("id"), none, F.col("new_orders").alias("orders"), F.col("new_revenue").alias("revenue"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 from decimal import Decimal as D
 
@@ -83,6 +85,14 @@ def test_a_small_batch_leaves_other_parts_alone(spark):
     assert {r.order_id: r.total_payment_value for r in again.totals.where("order_id in ('o7', 'o8')").collect()} == {"o7": D("3.00"), "o8": D("1.00")}
 
 
+def test_a_store_is_smaller_than_its_hexadecimal_keys(spark):
+    store = OrderTotalsStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts=1)
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(5000)]
+    store.merge("all", None, frame(spark, "order_payments", [(k, D("1.00")) for k in keys]))
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in store.totals.inputFiles())
+    assert store.totals.count() == len(keys) and size < 24 * len(keys)
+
+
 def test_an_interrupted_batch_is_merged_when_it_comes_again(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     payments = frame(spark, "order_payments", [("o1", D("1.00"))])

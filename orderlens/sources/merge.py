Merge stores: leave tables alone that a batch does not change

Symptom: customer_summary_merge read every part it had just written once more, only to learn which parts exist, and ran jobs and wrote folders for tables that a batch had no rows for.
Evidence: on 0.07 GB it read 26,171,150 rows for 475,000 result rows; the tables hold 1.5 million. Its plans had 95 exchanges and 118 hash aggregates.
Fix: the names of the written files tell the parts, a table without changes is skipped, and empty frames drop out of unions before any task starts.
Effect: at 1 GB of input CPU 1465 -> 1295 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 8.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6772 -> 4759 s, shuffle 27.87 -> 27.87 GB, spill 0.00 -> 0.00 GB, read 49.90 -> 49.89 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1662 -> 1284 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 8.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -85,7 +85,7 @@ class BatchStore:
     def _rows(self, name: str, folders: dict[str, str], numbers: list[int] | None = None) -> DataFrame:
         chosen = folders if numbers is None else {str(n): folders[str(n)] for n in numbers if str(n) in folders}
         if not chosen:
-            return self.spark.createDataFrame([], self._ddl[name])
+            return no_rows(self.spark, self._ddl[name])
         return self.spark.read.schema(self._ddl[name]).parquet(*(f"{folder}/part={n}" for n, folder in chosen.items()))
 
     def table(self, name: str) -> DataFrame:
@@ -122,14 +122,18 @@ class BatchStore:
         try:
             # At most one row for each part.
             touched = [row["part"] for row in changes.select(part).distinct().collect()]
+            if not touched:
+                self._pending[name] = old
+                return self._rows(name, {})
             folder = f"{self.root}/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
             rows = new_rows(self._rows(name, old, touched), part)
             # Keys are most of a store; zstd halves hexadecimal ones, which snappy leaves as they are.
             rows.write.partitionBy("part").option("compression", "zstd").parquet(folder)
         finally:
             changes.unpersist()
-        schema = f"{self._ddl[name]}, part int"
-        written = {str(row["part"]): folder for row in self.spark.read.schema(schema).parquet(folder).select("part").distinct().collect()}
+        # The names of the files tell which parts have rows; each lies in <folder>/part=<number>/.
+        files = self.spark.read.schema(self._ddl[name]).parquet(folder).inputFiles()
+        written = {file.split("/")[-2].removeprefix("part="): folder for file in files}
         self._pending[name] = {n: f for n, f in old.items() if int(n) not in touched} | written
         return self._rows(name, written)
 
@@ -147,6 +151,11 @@ class BatchStore:
         self.spark.createDataFrame([row], _ENTRY).coalesce(1).write.mode("append").json(path)
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty frame that the optimizer drops from unions; without the limit, tasks would start to read it."""
+    return spark.createDataFrame([], ddl).limit(0)
+
+
 def added(a: str, b: str) -> Column:
     """Sum of two nullable totals: null only when both are null."""
     return F.coalesce(F.col(a) + F.col(b), a, b)
@@ -171,7 +180,7 @@ class OrderTotalsStore:
         """Upsert one batch of lines and payments; returns False for an already applied batch."""
         if self.store.is_applied(batch_id):
             return False
-        rows = self.store.spark.createDataFrame([], TOTALS_DDL)
+        rows = no_rows(self.store.spark, TOTALS_DDL)
         if items is not None:
             rows = rows.unionByName(items.select("order_id", strict_line_value().alias("total_order_value")), allowMissingColumns=True)
         if payments is not None:
@@ -210,7 +219,7 @@ class CustomerSummaryStore:
         """Merge one batch of any of the three tables; False for an already applied batch."""
         if self.store.is_applied(batch_id):
             return False
-        rows = self.store.spark.createDataFrame([], LEVEL_DDL)
+        rows = no_rows(self.store.spark, LEVEL_DDL)
         if orders is not None:
             placed = orders.select(F.col("order_id").alias("id"), F.col("customer_id").alias("owner"), F.lit(1).cast("long").alias("orders"))
             rows = rows.unionByName(placed, allowMissingColumns=True)

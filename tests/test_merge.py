@@ -65,6 +65,28 @@ def test_customer_summary_children_before_parents(spark):
     assert got == [("u1", D(2), D("10")), ("u2", None, None)]
 
 
+def test_a_batch_writes_only_the_tables_it_changes(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = CustomerSummaryStore(spark, root)
+
+    def written():
+        return {name: len(os.listdir(f"{root}/{name}")) for name in ("orders", "records", "people") if os.path.exists(f"{root}/{name}")}
+
+    # No order is known yet, so the payments wait and have nothing to pass on.
+    store.merge("pay", payments=frame(spark, "order_payments", [("o1", D("7.00")), ("o1", None), (None, D("1.00"))]))
+    assert written() == {"orders": 1}
+    store.merge("none", payments=frame(spark, "order_payments", []))
+    assert written() == {"orders": 1}
+    order = ("o1", "c1", "delivered", None, None, None, None, None)
+    store.merge("ord", orders=frame(spark, "shop_orders", [order, order, (None, "c1", *order[2:]), ("o2", None, *order[2:])]))
+    assert written() == {"orders": 2, "records": 1}
+    record = ("c1", "u1", None, None, "SP")
+    store.merge("cust", customers=frame(spark, "customers", [record, (None, "u2", *record[2:]), ("c3", None, *record[2:])]))
+    assert written() == {"orders": 2, "records": 2, "people": 1}
+    _, got = spark_rows(CustomerSummaryStore(spark, root).summary)
+    assert got == [("u1", D(1), D("7"))]
+
+
 def test_a_small_batch_leaves_other_parts_alone(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = OrderTotalsStore(spark, root, parts=8)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import RESULT_MONEY, round_ratio
 from orderlens.operators.cohorts import months_between_starts
-from orderlens.operators.grains import PERSON, lines_with_categories, order_people, payment_order_totals
-from orderlens.plans.measures import category_repeat_rate, state_people
+from orderlens.operators.grains import PERSON, order_people, payment_order_totals
+from orderlens.plans.measures import category_buyers, category_repeat_rate, state_people
 from orderlens.sources.model import Model
 
 
@@ -130,36 +130,30 @@ def campaign_targets(m: Model) -> DataFrame:
     """People with exactly one order, with the repeat rates of their state and of their most loyal category.
 
     Of the categories in the person's order, the one whose buyers most often repeat is named; a
-    tie goes to the first name.
+    tie goes to the first name. What people bought comes from the same frame as the rates of
+    categories, so Spark shuffles lines and people for both at once.
     """
-    buyers = (
-        order_people(m)
-        .where(F.col(PERSON).isNotNull())
-        .groupBy(PERSON)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("order_id").alias("order_id"), F.min("customer_state").alias("customer_state"))
-        .where(F.col("n") == 1)
-    )
     states = state_people(m).select(
         F.col("customer_state").alias("state"),
         round_ratio(F.coalesce("repeat_customers", F.lit(0)), "total_customers", times=100).alias("state_repeat_percent"),
     )
     rates = category_repeat_rate(m).where(F.col("category").isNotNull())
     rates = rates.select("category", F.col("repeat_customer_percent").alias("percent"))
-    bought = lines_with_categories(m, m.items.select("order_id", "product_id"), how="inner")
-    best = (
-        bought.select("order_id", F.col("product_category_name_english").alias("category"))
-        .join(rates, "category")
-        .groupBy("order_id")
-        .agg(F.min(F.struct((-F.col("percent")).alias("below"), "category", "percent")).alias("best"))
+    # There is one rate for each category name, a list that does not grow with the orders.
+    bought = category_buyers(m).where("n_orders < 2").join(F.broadcast(rates), "category")
+    bought = bought.select(PERSON, F.struct((-F.col("percent")).alias("below"), "category").alias("best"))
+    placed = order_people(m).where(F.col(PERSON).isNotNull()).select(PERSON, "customer_state", F.lit(1).alias("placed"))
+    # What people bought is stacked below their orders, so that one aggregate finds both.
+    buyers = (
+        placed.unionByName(bought, allowMissingColumns=True)
+        .groupBy(PERSON)
+        .agg(F.sum("placed").alias("n"), F.min("customer_state").alias("customer_state"), F.min("best").alias("best"))
+        .where("n = 1")
     )
-    return (
-        buyers.join(best, "order_id", "left")
-        .join(states, F.col("customer_state").eqNullSafe(F.col("state")), "left")
-        .select(
-            PERSON,
-            "customer_state",
-            "state_repeat_percent",
-            F.col("best.category").alias("category"),
-            F.col("best.percent").alias("category_repeat_percent"),
-        )
+    return buyers.join(states, F.col("customer_state").eqNullSafe(F.col("state")), "left").select(
+        PERSON,
+        "customer_state",
+        "state_repeat_percent",
+        F.col("best.category").alias("category"),
+        (-F.col("best.below")).alias("category_repeat_percent"),
     )

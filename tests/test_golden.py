@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
@@ -211,3 +212,13 @@ def test_campaign_targets(m):
         ("u4", "MG", D("0.00"), "garden_tools", D("66.67")),
         ("u5", "SP", D("33.33"), None, None),
     ]
+
+
+def test_campaign_targets_with_repeated_and_missing_keys(m):
+    """An order without an id and one matched by a repeated customer record count for their person."""
+    again = m.customers.where("customer_unique_id = 'u4'")
+    last = m.customers.where("customer_unique_id = 'u5'").select("customer_id")
+    nameless = m.orders.join(last, "customer_id", "left_semi").withColumn("order_id", F.lit(None).cast("string"))
+    odd = replace(m, customers=m.customers.unionByName(again), orders=m.orders.unionByName(nameless))
+    assert [r[0] for r in rows(growth.campaign_targets(odd), ["customer_unique_id"])] == ["u3"]
+    assert rows(growth.campaign_targets(replace(m, orders=nameless)), ["customer_unique_id"]) == [("u5", "SP", D("0.00"), None, None)]

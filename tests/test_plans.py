@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from orderlens.plans import cohorts, concentration, layout, measures, quality, reconcile, retention, revenue, sliced
+from orderlens.plans import cohorts, concentration, growth, layout, measures, quality, reconcile, retention, revenue, sliced
 from orderlens.sources.model import load_model
 
 from .conftest import data_dir
@@ -93,3 +93,12 @@ def test_analyses_of_one_run_share_what_they_start_from(m):
         assert "Join" in plan_text(build(m)) and "Join" not in plan_text(build(run))
         assert build(run).collect() == build(m).collect()
     assert build(run).inputFiles() == build(run).inputFiles()
+
+
+def test_campaign_targets_shuffle_lines_once(m):
+    # The rates of categories and what people bought come from the same shuffled people.
+    found = growth.campaign_targets(m)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[order_id#\d+,product_id#\d+", plan)) == 1
+    assert "price#" not in plan

@@ -222,3 +222,13 @@ def test_campaign_targets_with_repeated_and_missing_keys(m):
     odd = replace(m, customers=m.customers.unionByName(again), orders=m.orders.unionByName(nameless))
     assert [r[0] for r in rows(growth.campaign_targets(odd), ["customer_unique_id"])] == ["u3"]
     assert rows(growth.campaign_targets(replace(m, orders=nameless)), ["customer_unique_id"]) == [("u5", "SP", D("0.00"), None, None)]
+
+
+def test_carried_columns_leave_category_revenue_as_it_is(m):
+    """Also with repeated products, an undated copy of each order and orders without a person."""
+    undated = m.orders.withColumn("order_purchase_timestamp", F.lit(None).cast("timestamp_ntz"))
+    odd = replace(m, products=m.products.unionByName(m.products), orders=m.orders.unionByName(undated), customers=m.customers.where("customer_unique_id != 'u2'"))
+    for model in (m, odd):
+        plain = rows(measures.category_repeat_revenue(model, ("customer_state",)), ["customer_state", "category"])
+        carried = rows(measures.category_repeat_revenue(model, ("customer_state",), carried=("month_start",)), ["customer_state", "category"])
+        assert plain and carried == plain

@@ -99,6 +99,18 @@ def test_campaign_targets_shuffle_lines_once(m):
     # The rates of categories and what people bought come from the same shuffled people.
     found = growth.campaign_targets(m)
     found.collect()
-    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = plan_text(found).split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[order_id#\d+,product_id#\d+", plan)) == 1
     assert "price#" not in plan
+
+
+def test_insights_by_state_join_orders_to_people_once(spark, m):
+    # Both insights need orders with their people, in the same columns. Large tables are not broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = measures.insights_by_state(m)
+        found.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = plan_text(found).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[order_id#\d+,customer_id#\d+", plan)) == 1
